@@ -1,0 +1,50 @@
+"""Tables that a stream replaces batch by batch, one complete version per micro-batch.
+
+Batch ``n`` reads version ``n`` (the state before it) and writes version
+``n + 1``. A batch that is replayed after a failure recomputes the same version
+from the same input and overwrites it, so the table ends up exactly as if every
+batch ran once. A version counts only once Spark has committed it (its
+``_SUCCESS`` marker exists), so readers never see a partial write.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers of the table whose write has been committed."""
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/{_PREFIX}{version:012d}"
+
+
+def read_version(spark: SparkSession, table_dir: str, at_most: int | None = None) -> DataFrame | None:
+    """The newest committed version not above ``at_most`` (any when None), or None."""
+    versions = [v for v in committed_versions(spark, table_dir) if at_most is None or v <= at_most]
+    if not versions:
+        return None
+    return spark.read.parquet(version_path(table_dir, versions[-1]))
+
+
+def write_version(df: DataFrame, table_dir: str, version: int) -> None:
+    """Write ``df`` as version ``version``, replacing a partial or earlier write of it."""
+    df.write.mode("overwrite").parquet(version_path(table_dir, version))
