@@ -1,33 +1,43 @@
 """Cheap estimates with bounded memory, all as mergeable partial aggregates.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``); heavy hitters use
-the frequent-items sketch behind ``approx_top_k``. Each task keeps a sketch of
+Distinct counts use the HyperLogLog sketch of Apache DataSketches
+(``hll_sketch_agg``); heavy hitters use the frequent-items sketch behind
+``approx_top_k``. Each task keeps a sketch of
 fixed size and the sketches merge after the shuffle, so neither memory nor the
 shuffle grows with the number of rows or distinct values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstar.functions.columns import utc_month
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps every
-# estimate well inside a 5% bound.
-DISTINCT_RSD = 0.01
+# log2 of the number of HLL buckets: 2^14 buckets give a relative standard
+# error of about 0.8%, so estimates stay well inside a 5% bound.
+HLL_LG_K = 14
 # Items tracked by the frequent-items sketch; its a-priori error is about
 # 3.5 / (next power of two) of the row count, here about 0.02%.
 TOP_K_TRACKED = 10_000
 
 
-def approx_catalog_stats(rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact row count with estimated distinct artists and distinct (album, artist) pairs."""
-    pair = F.when(F.col("album").isNotNull() & F.col("artist").isNotNull(), F.struct("album", "artist"))
+def approx_distinct(c: Column, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values of a string, binary or integer column."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_catalog_stats(rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Exact row count with estimated distinct artists and distinct (album, artist) pairs.
+
+    A pair enters the sketch as a 64-bit hash of both texts; the sketch hashes
+    its input to 64 bits anyway, so this adds no error of its own.
+    """
+    pair = F.when(F.col("album").isNotNull() & F.col("artist").isNotNull(), F.xxhash64("album", "artist"))
     return rows.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.approx_count_distinct("artist", rsd).cast("double").alias("artists"),
-        F.approx_count_distinct(pair, rsd).cast("double").alias("albums"),
+        approx_distinct(F.col("artist"), lg_k).alias("artists"),
+        approx_distinct(pair, lg_k).alias("albums"),
     )
 
 
@@ -39,9 +49,9 @@ def approx_top_artists(rows: DataFrame, k: int = 20, tracked: int = TOP_K_TRACKE
     return top.select(F.inline("top")).select(F.col("item").alias("artist"), F.col("count").cast("bigint").alias("est_rows"))
 
 
-def approx_distinct_files_by_month(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_files_by_month(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per UTC month: exact rows and estimated distinct filenames of (filename, scanned_at) events."""
     return events.groupBy(utc_month("scanned_at").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("filename", rsd).cast("double").alias("files"),
+        approx_distinct(F.col("filename"), lg_k).alias("files"),
     )

@@ -4,9 +4,9 @@ Components are found with the alternating Large-Star / Small-Star algorithm
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014):
 each round is two aggregations and two joins over the edge list, and the
 number of rounds grows with the logarithm of the component size, so chains of
-any length converge. Every round is checkpointed to the session's checkpoint
-folder, which cuts the lineage and lets a lost executor recompute only the
-current round.
+any length converge. Every round is written as a table in the session's
+checkpoint folder, which cuts the lineage and lets a lost executor recompute
+only the current round.
 
 Groups of rows that share a key are linked through a node for the key (a star),
 never by emitting every pair within the group, so a key shared by a huge number
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstar.session import cut_lineage
+from tagstar.session import fresh_dir
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -44,27 +44,51 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
 
 
+def _materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a parquet table in the checkpoint folder and read it back.
+
+    The table cuts the lineage, is computed exactly once, and lets a lost
+    executor resume from it.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge (a, b) points at a root b and every node has one edge."""
+    roots_broken = edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").limit(1).count()
+    if roots_broken:
+        return False
+    return edges.groupBy("a").count().where(F.col("count") > 1).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node of the undirected edges (a, b).
 
-    ``component`` is the smallest node id of the node's component.
+    Node names are replaced by 64-bit ids once, so the rounds shuffle pairs of
+    numbers; ``component`` is the id of the smallest node of the component, in
+    that numbering.
     """
-    nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
-    current = cut_lineage(
-        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    names = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
+    ids = _materialize(names.withColumn("id", F.monotonically_increasing_id()), "cc_nodes")
+    numbered = (
+        edges.join(ids.select(F.col("node").alias("a"), F.col("id").alias("ia")), "a")
+        .join(ids.select(F.col("node").alias("b"), F.col("id").alias("ib")), "b")
+        .select(F.greatest("ia", "ib").alias("a"), F.least("ia", "ib").alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
+    current = _materialize(numbered, "cc_round")
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        if _is_star_forest(current):
             break
+        current = _materialize(_small_star(_large_star(current)), "cc_round")
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
+    roots = current.select(F.col("a").alias("id"), F.col("b").alias("root"))
+    labelled = ids.join(roots, "id", "left")
+    return labelled.select("node", F.coalesce("root", "id").alias("component"))
 
 
 def artist_rename_clusters(file_artists: DataFrame) -> DataFrame:

@@ -15,8 +15,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def drop_header_rows(df: DataFrame) -> DataFrame:
-    """Remove repeated header lines: rows whose eight flat columns hold their own names."""
-    return df.where(~all_equal_own_names(FLAT_COLUMNS))
+    """Remove repeated header lines: rows whose eight flat columns hold their own names.
+
+    A header row has ``filename = 'filename'``, so the test is split: rows with
+    any other filename pass after reading only the columns the query needs,
+    and only rows with that filename (an equality pushed to the parquet scan,
+    where row-group statistics skip nearly everything) are checked on all eight
+    columns. A query over two columns thus reads three, not eight.
+    """
+    plain = df.where(F.col("filename").isNull() | (F.col("filename") != F.lit("filename")))
+    suspects = df.where(F.col("filename") == F.lit("filename")).where(~all_equal_own_names(FLAT_COLUMNS))
+    return plain.unionByName(suspects)
 
 
 def type_numbers(df: DataFrame) -> DataFrame:
