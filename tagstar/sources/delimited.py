@@ -21,11 +21,16 @@ _DIALECT = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# An empty text is written as "" and an empty field stands for NULL. Spark's
+# reader would return NULL for both, so a quoted empty field is read as U+0000
+# (which tag text never holds) and turned back into empty text.
+_WRITE = {**_DIALECT, "emptyValue": '""'}
+_EMPTY_MARK = "\u0000"
+_READ = {**_DIALECT, "emptyValue": _EMPTY_MARK}
 
 
 def write_delimited(
@@ -37,7 +42,7 @@ def write_delimited(
     default each partition writes its own.
     """
     out = df.coalesce(num_files) if num_files else df
-    out.write.mode(mode).options(**_DIALECT).option("sep", sep).csv(path)
+    out.write.mode(mode).options(**_WRITE).option("sep", sep).csv(path)
 
 
 def scan_delimited(
@@ -51,14 +56,17 @@ def scan_delimited(
     with line breaks, at the cost of reading each file in one task.
     """
     raw = (
-        spark.read.options(**_DIALECT)
+        spark.read.options(**_READ)
         .option("sep", sep)
         .option("inferSchema", "false")
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    flat = drop_header_rows(raw.select(*[F.col(c).cast("string") for c in FLAT_COLUMNS]))
+    text = [F.col(c).cast("string") for c in FLAT_COLUMNS]
+    flat = drop_header_rows(
+        raw.select(*[F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(n) for c, n in zip(text, FLAT_COLUMNS)])
+    )
     return type_numbers(flat) if typed else flat
 
 
