@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagstar.functions.columns import format_duration
+
 TRACK_FIELDS = ["track", "title", "filename", "genre", "length"]
 
 
@@ -40,3 +42,17 @@ def unnest_documents(docs: DataFrame, tracks_field: str = "songs") -> DataFrame:
     albums = docs.select("artist", F.inline("albums"))
     tracks = albums.select("artist", "album", "year", F.inline(tracks_field))
     return tracks.select("album", "artist", "genre", "title", "track", "year", "length", "filename")
+
+
+def nested_album_summary(flat: DataFrame) -> DataFrame:
+    """Tracks and formatted total time per (artist, album, year) of flat rows from documents.
+
+    Only rows with both artist and album take part; an album with two years is
+    two rows. The total time sums the non-NULL lengths and is NULL when all are.
+    """
+    return (
+        flat.where(F.col("artist").isNotNull() & F.col("album").isNotNull())
+        .groupBy("artist", "album", "year")
+        .agg(F.count(F.lit(1)).alias("nbr_tracks"), F.sum("length").alias("__ms"))
+        .select("artist", "album", "year", "nbr_tracks", format_duration("__ms").alias("total_time"))
+    )
