@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same parquet tables and compare rows."""
+"""Run SQL statements in DuckDB over the same parquet tables and compare rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions over the same rows."""
+"""Jobs without a SQL statement of their result, checked against plain-Python versions over the same rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Catalogue jobs against their reference SQL, run in DuckDB over the same tables."""
+"""Catalogue jobs against SQL statements of their results, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_sql_statement(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     got = spark_rows(job(spark, root))
     want = duckdb_rows(root, sql)

@@ -60,7 +60,7 @@ def test_minimal_quoting(spark):
     assert lines[2] == '"Tab\there"\t lead\ttrail \t"Say ""hi"""\t\t\t\t/m/b.mp3'
 
 
-def reference_parse(line: str):
+def plain_parse(line: str):
     """Character-by-character parser of one scrape line: eight fields or None."""
     fields, i, n = [], 0, len(line)
     while True:
@@ -104,14 +104,14 @@ def _number(text, bits):
     return v if v < 2 ** (bits - 1) else None
 
 
-def reference_load(lines):
+def plain_load(lines):
     good, bad = [], []
     for source, line_no, line in lines:
         if line.endswith("\r"):
             line = line[:-1]
         if line == "" or line == HEADER_LINE:
             continue
-        f = reference_parse(line)
+        f = plain_parse(line)
         if f is None:
             bad.append((source, line_no))
             continue
@@ -135,14 +135,14 @@ CRAFTED = [
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_scrape_lines_match_reference_parser(spark, request, folder):
+def test_scrape_lines_match_plain_parser(spark, request, folder):
     from tagstar.sources.catalog import read_table
 
     lines = read_table(spark, request.getfixturevalue(folder), "scrape_lines")
     crafted = spark.createDataFrame([("crafted", i + 1, l) for i, l in enumerate(CRAFTED)], lines.schema)
     both = lines.unionByName(crafted)
     rows, quarantine = parse_scrape_lines(both)
-    want_good, want_bad = reference_load([tuple(r) for r in both.collect()])
+    want_good, want_bad = plain_load([tuple(r) for r in both.collect()])
     assert same_multiset(spark_rows(rows), want_good)
     assert sorted(tuple(r) for r in quarantine.select("source", "line_no").collect()) == sorted(want_bad)
     reasons = {r.line_no: r.reason for r in quarantine.where("source = 'crafted'").collect()}
