@@ -1,17 +1,24 @@
-"""Tables that a stream replaces batch by batch, one complete version per micro-batch.
+"""Merge-on-read tables that streams add to batch by batch.
 
-Batch ``n`` reads version ``n`` (the state before it) and writes version
-``n + 1``. A batch that is replayed after a failure recomputes the same version
-from the same input and overwrites it, so the table ends up exactly as if every
-batch ran once. A version counts only once Spark has committed it (its
-``_SUCCESS`` marker exists), so readers never see a partial write.
+A table is a folder of *deltas*, one per micro-batch (``batch=<id>``), and
+*snapshots* (``snapshot=<k>``) that fold every delta below ``k``. Each batch
+writes only its own rows, keyed by its batch id: a batch replayed after a
+failure overwrites its own delta, so the table ends up as if every batch ran
+once, and a batch costs in proportion to its own size, not the table's.
+Readers take the newest snapshot and the deltas at or above it and fold them
+with the table's merge rule; :func:`compact` writes a new snapshot. A folder
+counts only once Spark has committed it (its ``_SUCCESS`` marker exists), so
+readers never see a partial write.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "v="
+_DELTA = "batch="
+_SNAPSHOT = "snapshot="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -19,32 +26,48 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers of the table whose write has been committed."""
+def committed(spark: SparkSession, table_dir: str, prefix: str) -> list[int]:
+    """Numbers of the committed folders named ``<prefix><n>``, ascending."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
+                out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/{_PREFIX}{version:012d}"
+def _path(table_dir: str, prefix: str, n: int) -> str:
+    return f"{table_dir.rstrip('/')}/{prefix}{n:012d}"
+
+
+def write_delta(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write one batch's rows, replacing a partial or earlier write of the same batch."""
+    df.write.mode("overwrite").parquet(_path(table_dir, _DELTA, batch_id))
+
+
+def write_snapshot(df: DataFrame, table_dir: str, k: int) -> None:
+    """Write a snapshot that stands for every delta below ``k``."""
+    df.write.mode("overwrite").parquet(_path(table_dir, _SNAPSHOT, k))
 
 
-def read_version(spark: SparkSession, table_dir: str, at_most: int | None = None) -> DataFrame | None:
-    """The newest committed version not above ``at_most`` (any when None), or None."""
-    versions = [v for v in committed_versions(spark, table_dir) if at_most is None or v <= at_most]
-    if not versions:
+def read_merged(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """The newest snapshot and the deltas at or above it, folded by ``merge``; None when empty."""
+    snapshots = committed(spark, table_dir, _SNAPSHOT)
+    k = snapshots[-1] if snapshots else 0
+    paths = [_path(table_dir, _SNAPSHOT, k)] if snapshots else []
+    paths += [_path(table_dir, _DELTA, b) for b in committed(spark, table_dir, _DELTA) if b >= k]
+    if not paths:
         return None
-    return spark.read.parquet(version_path(table_dir, versions[-1]))
+    return merge(spark.read.parquet(*paths))
 
 
-def write_version(df: DataFrame, table_dir: str, version: int) -> None:
-    """Write ``df`` as version ``version``, replacing a partial or earlier write of it."""
-    df.write.mode("overwrite").parquet(version_path(table_dir, version))
+def compact(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold the newest snapshot and all later deltas into a new snapshot."""
+    deltas = committed(spark, table_dir, _DELTA)
+    merged = read_merged(spark, table_dir, merge)
+    if merged is not None and deltas:
+        write_snapshot(merged, table_dir, deltas[-1] + 1)
