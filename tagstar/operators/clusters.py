@@ -30,8 +30,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _undirected(edges)
     low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    out = both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return out.distinct()
+    # Duplicate edges are removed by the small-star step that always follows.
+    return both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -56,11 +56,17 @@ def _materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge (a, b) points at a root b and every node has one edge."""
-    roots_broken = edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").limit(1).count()
-    if roots_broken:
-        return False
-    return edges.groupBy("a").count().where(F.col("count") > 1).limit(1).count() == 0
+    """True when every edge (a, b) points at a root b and every node has one edge.
+
+    One aggregation over both ends of every edge: a node breaks the condition
+    when it starts two edges, or starts one and is also pointed at.
+    """
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("starts"), F.lit(False).alias("target")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("starts"), F.lit(True).alias("target"))
+    )
+    per_node = ends.groupBy("node").agg(F.sum("starts").alias("starts"), F.max("target").alias("target"))
+    broken = per_node.where((F.col("starts") > 1) | ((F.col("starts") == 1) & F.col("target")))
+    return broken.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
