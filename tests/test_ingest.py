@@ -137,3 +137,18 @@ def test_only_the_frame_reader_leaves_the_jvm(parsed):
     plan = parsed._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PythonMapInArrow") + plan.count("MapInArrow") >= 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_lists_audio_files_under_roots(spark, tmp_path):
+    from tagstar.sources.audio import list_audio_files
+
+    for rel, content in [("a.mp3", FILES["/m/a.mp3"]), ("sub/B.MP3", FILES["/m/sub/B.MP3"]), ("c.txt", b"x"),
+                         ("sub/deeper/g.flac", b"fLaC"), ("h.M4A", b"....")]:
+        target = tmp_path / "lib" / rel
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content)
+    listed = list_audio_files(spark, str(tmp_path / "lib"))
+    names = sorted(p.split("/lib/", 1)[1] for (p,) in listed.select("path").collect())
+    assert names == ["a.mp3", "h.M4A", "sub/B.MP3", "sub/deeper/g.flac"]
+    accepted = {r.filename.split("/lib/", 1)[1]: r.track for r in I.accepted_rows(I.read_audio_tags(listed)).collect()}
+    assert accepted == {"a.mp3": 2, "sub/B.MP3": None}
