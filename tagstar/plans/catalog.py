@@ -9,7 +9,6 @@ it in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagstar.operators import normalize as N
 from tagstar.operators import quality as Q

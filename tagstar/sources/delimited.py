@@ -45,6 +45,24 @@ def write_delimited(
     out.write.mode(mode).options(**_WRITE).option("sep", sep).csv(path)
 
 
+def delimited_field(c: str | Column) -> Column:
+    """One value as the dialect writes it: NULL empty, empty text as "", quoted when needed."""
+    col = F.col(c) if isinstance(c, str) else c
+    text = col.cast("string")
+    quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+    return (
+        F.when(text.isNull(), F.lit(""))
+        .when(text == F.lit(""), F.lit('""'))
+        .when(text.rlike('[\\t"\\r\\n]'), quoted)
+        .otherwise(text)
+    )
+
+
+def delimited_line(columns: list[str], sep: str = "\t") -> Column:
+    """A whole record as one line of the dialect."""
+    return F.concat_ws(sep, *[delimited_field(c) for c in columns])
+
+
 def scan_delimited(
     spark: SparkSession, path: str, sep: str = "\t", multi_line: bool = False, typed: bool = True
 ) -> DataFrame:

@@ -147,3 +147,16 @@ def test_scrape_lines_match_plain_parser(spark, request, folder):
     assert sorted(tuple(r) for r in quarantine.select("source", "line_no").collect()) == sorted(want_bad)
     reasons = {r.line_no: r.reason for r in quarantine.where("source = 'crafted'").collect()}
     assert reasons[6] == "unclosed_quote" and reasons[7] == "field_count"
+
+
+def test_line_expression_matches_written_files(spark):
+    from tagstar.sources.delimited import delimited_line
+
+    df = spark.createDataFrame(ODD_ROWS, FLAT_SCHEMA).coalesce(1)
+    path = fresh_dir(spark, "tsv_lines")
+    write_delimited(df, path, num_files=1)
+    (f,) = glob.glob(os.path.join(path, "part-*"))
+    with open(f, encoding="utf-8", newline="") as fh:
+        text = fh.read()
+    formed = [r.line for r in df.select(delimited_line(FLAT_COLUMNS).alias("line")).collect()]
+    assert text == HEADER_LINE + "\n" + "".join(line + "\n" for line in formed)
