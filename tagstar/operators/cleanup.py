@@ -121,8 +121,9 @@ def document_catalog_drift(doc_rows: DataFrame, catalog: DataFrame) -> DataFrame
 
     Per non-NULL filename the sets of distinct tag tuples of both sides are
     compared. Both sides are tagged and folded by (filename, tuple) in one
-    aggregation, and by (filename, column, value) for the per-column
-    comparison, so no pairs of rows are ever formed.
+    aggregation; only the tuples of files present on both sides that differ are
+    then folded by (filename, column, value) for the per-column comparison. No
+    pairs of rows are ever formed.
     """
     cols = DRIFT_COLUMNS
     sides = doc_rows.select("filename", *cols, F.lit(1).alias("side")).unionByName(
@@ -133,7 +134,9 @@ def document_catalog_drift(doc_rows: DataFrame, catalog: DataFrame) -> DataFrame
         F.bit_or("sides").alias("present"),
         F.count_if(F.col("sides") != 3).alias("unmatched"),
     ).where(F.col("unmatched") > 0)
-    values = tuples.select(
+    # Only tuples of files that differ are expanded per column.
+    differing = tuples.join(per_file.where(F.col("present") == 3).select("filename"), "filename", "left_semi")
+    values = differing.select(
         "filename",
         "sides",
         F.inline(

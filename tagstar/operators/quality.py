@@ -104,30 +104,27 @@ def validate_catalog(fact: DataFrame, carry: list[str] | None = None) -> DataFra
 def violation_counts_by_rule(fact: DataFrame) -> DataFrame:
     """For each of the eight rules, violations (rows) and distinct offending files.
 
-    Rows are first folded per filename (a partial aggregation), then totalled, so
-    every rule appears even with no violation.
+    Only violating rows are shuffled: they are folded per (rule, filename) and
+    then per rule. The eight rule names are stacked in as zero counts, so every
+    rule appears even with no violation.
     """
-    flags = {r.name: F.coalesce(r.broken(), F.lit(False)) for r in RULES}
-    per_file = fact.groupBy("filename").agg(
-        *[F.sum(F.when(flag, 1).otherwise(0)).alias(name) for name, flag in flags.items()]
+    per_file = (
+        validate_catalog(fact)
+        .groupBy("rule", "filename")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    totals = per_file.agg(
-        *[F.sum(F.col(n)).cast("bigint").alias(f"v_{n}") for n in RULE_NAMES],
-        *[F.count_if(F.col(n) > 0).cast("bigint").alias(f"f_{n}") for n in RULE_NAMES],
+    counted = per_file.groupBy("rule").agg(
+        F.sum("n").cast("bigint").alias("violations"), F.count(F.lit(1)).alias("files")
     )
-    stacked = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(n).alias("rule"),
-                    F.coalesce(F.col(f"v_{n}"), F.lit(0).cast("bigint")).alias("violations"),
-                    F.coalesce(F.col(f"f_{n}"), F.lit(0).cast("bigint")).alias("files"),
-                )
-                for n in RULE_NAMES
-            ]
-        )
+    names = F.array(*[F.lit(n) for n in RULE_NAMES])
+    every_rule = fact.sparkSession.range(len(RULE_NAMES)).select(
+        F.element_at(names, (F.col("id") + 1).cast("int")).alias("rule"),
+        F.lit(0).cast("bigint").alias("violations"),
+        F.lit(0).cast("bigint").alias("files"),
+    )
+    return counted.unionByName(every_rule).groupBy("rule").agg(
+        F.sum("violations").cast("bigint").alias("violations"), F.sum("files").cast("bigint").alias("files")
     )
-    return totals.select(stacked)
 
 
 def violations_by_artist(fact_with_artist: DataFrame) -> DataFrame:
