@@ -22,15 +22,19 @@ def album_tracks(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("track").isNotNull() & F.col("album_id").isNotNull())
 
 
-def album_track_totals(rows: DataFrame) -> DataFrame:
-    """Per (album_id, track): the album's track-number sum and the running length.
+def album_track_totals(rows: DataFrame, total: str = "sum") -> DataFrame:
+    """Per (album_id, track): the album total and the running length.
 
-    ``running_ms`` sums the non-NULL lengths of all rows of the album whose track
-    is at most this one; it is NULL when all of them are NULL.
+    ``track_total`` is the album's sum of track numbers (``total="sum"``, so 15
+    tracks give 120) or its number of tracks (``total="count"``). ``running_ms``
+    sums the non-NULL lengths of all rows of the album whose track is at most
+    this one; it is NULL when all of them are NULL.
     """
+    if total not in ("sum", "count"):
+        raise ValueError("total is 'sum' or 'count'")
     per_track = rows.groupBy("album_id", "track").agg(
         F.sum("length").alias("__len"),
-        F.sum("track").alias("__tracks"),
+        (F.sum("track") if total == "sum" else F.count(F.lit(1))).alias("__tracks"),
     )
     album = Window.partitionBy("album_id")
     upto = album.orderBy("track").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -42,14 +46,14 @@ def album_track_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_totals(fact: DataFrame) -> DataFrame:
+def _with_totals(fact: DataFrame, total: str = "sum") -> DataFrame:
     rows = album_tracks(fact)
-    return rows.join(album_track_totals(rows), ["album_id", "track"], "inner")
+    return rows.join(album_track_totals(rows, total), ["album_id", "track"], "inner")
 
 
-def track_position(fact: DataFrame) -> DataFrame:
+def track_position(fact: DataFrame, total: str = "sum") -> DataFrame:
     """filename, album_id, track and ``fmt_track`` = 'track/total'."""
-    return _with_totals(fact).select(
+    return _with_totals(fact, total).select(
         "filename", "album_id", "track",
         F.concat(F.col("track").cast("string"), F.lit("/"), F.col("track_total").cast("string")).alias("fmt_track"),
     )
@@ -60,9 +64,9 @@ def running_time(fact: DataFrame) -> DataFrame:
     return _with_totals(fact).select("filename", "album_id", "track", "length", F.col("running_ms").cast("bigint"))
 
 
-def album_listing(fact: DataFrame, ordered: bool = True) -> DataFrame:
+def album_listing(fact: DataFrame, ordered: bool = True, total: str = "sum") -> DataFrame:
     """album_id, title, fmt_track, fmt_length and fmt_running_time, by album and track."""
-    out = _with_totals(fact).select(
+    out = _with_totals(fact, total).select(
         "album_id",
         "title",
         F.concat(F.col("track").cast("string"), F.lit("/"), F.col("track_total").cast("string")).alias("fmt_track"),
