@@ -4,9 +4,10 @@ Reports: ``stats``, ``show``, ``validations``, ``extended-stats``,
 ``windowed-aggs`` and ``generate-json``, always in that order. With none
 chosen, all but ``generate-json`` run. Unknown names are rejected.
 
-The source is typed once and, when ``persist`` is set, cached, so every report
-reads it from memory instead of rescanning the input; reports are lazy
-DataFrames that share that one source.
+Reports are lazy DataFrames over one typed source. With ``persist`` set the
+source is cached so that running every report reads the input once; the cache
+then belongs to the caller, who releases it with ``unpersist()`` on the source
+once the reports are written.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def choose_reports(requested: Iterable[str] | None) -> list[str]:
 
 
 def catalog_reports(
-    flat: DataFrame, requested: Iterable[str] | None = None, json_path: str | None = None, persist: bool = True
+    flat: DataFrame, requested: Iterable[str] | None = None, json_path: str | None = None, persist: bool = False
 ) -> dict[str, DataFrame]:
     """Named report DataFrames over one typed flat catalogue, in run order.
 
