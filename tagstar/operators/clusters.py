@@ -8,9 +8,9 @@ any length converge. Every round is written as a table in the session's
 checkpoint folder, which cuts the lineage and lets a lost executor recompute
 only the current round.
 
-Groups of rows that share a key are linked through a node for the key (a star),
-never by emitting every pair within the group, so a key shared by a huge number
-of rows adds one edge per row.
+Rows that share a key are linked as a star on the key's smallest member, never
+by emitting every pair within the group, so a key shared by a huge number of
+rows adds one edge per row.
 """
 
 from __future__ import annotations
@@ -97,6 +97,32 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return labelled.select("node", F.coalesce("root", "id").alias("component"))
 
 
+def through_shared_keys(members: DataFrame) -> DataFrame:
+    """Edges (a, b) linking members that share a key, from (member, key) pairs.
+
+    Every key becomes a star on its smallest member: one aggregation per key
+    and one join, never all pairs within a key. Members that share a key end up
+    in one component, and the key nodes themselves drop out of the graph.
+    """
+    pairs = members.where(F.col("member").isNotNull() & F.col("key").isNotNull()).distinct()
+    centre = pairs.groupBy("key").agg(F.min("member").alias("centre"))
+    return (
+        pairs.join(centre, "key")
+        .where(F.col("member") != F.col("centre"))
+        .select(F.col("member").alias("a"), F.col("centre").alias("b"))
+    )
+
+
+def clusters_of(members: DataFrame) -> DataFrame:
+    """(member, cluster, cluster_size) for members in clusters of two or more.
+
+    ``cluster`` is the smallest member of the cluster, by code point.
+    """
+    comp = connected_components(through_shared_keys(members))
+    sizes = comp.groupBy("component").agg(F.min("node").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select(F.col("node").alias("member"), "cluster", "cluster_size")
+
+
 def artist_rename_clusters(file_artists: DataFrame) -> DataFrame:
     """Artist names linked through files that carried one name and later another, transitively.
 
@@ -104,18 +130,8 @@ def artist_rename_clusters(file_artists: DataFrame) -> DataFrame:
     cluster of two or more: artist, cluster (smallest name by code point) and
     cluster_size.
     """
-    pairs = file_artists.where(F.col("artist").isNotNull() & F.col("filename").isNotNull()).select(
-        F.concat(F.lit("f:"), F.col("filename")).alias("a"), F.concat(F.lit("a:"), F.col("artist")).alias("b")
-    ).distinct()
-    comp = connected_components(pairs)
-    names = comp.where(F.col("node").startswith("a:")).select(
-        F.expr("substring(node, 3)").alias("artist"), "component"
-    )
-    sizes = names.groupBy("component").agg(F.min("artist").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        names.join(sizes.where(F.col("cluster_size") >= 2), "component")
-        .select("artist", "cluster", "cluster_size")
-    )
+    members = file_artists.select(F.col("artist").alias("member"), F.col("filename").alias("key"))
+    return clusters_of(members).select(F.col("member").alias("artist"), "cluster", "cluster_size")
 
 
 def duplicate_file_clusters(rows: DataFrame) -> DataFrame:
@@ -127,23 +143,10 @@ def duplicate_file_clusters(rows: DataFrame) -> DataFrame:
     filename) and cluster_size.
     """
     by_title = rows.where(F.col("artist").isNotNull() & F.col("title").isNotNull()).select(
-        "filename", F.concat(F.lit("t:"), F.to_json(F.array("artist", "title"))).alias("key")
+        F.col("filename").alias("member"), F.struct(F.lit(1).alias("kind"), "artist", "title", F.lit(None).cast("string").alias("album"), F.lit(None).cast("int").alias("track")).alias("key")
     )
     by_track = rows.where(
         F.col("artist").isNotNull() & F.col("album").isNotNull() & F.col("track").between(1, 1000)
-    ).select("filename", F.concat(F.lit("n:"), F.to_json(F.array("artist", "album", F.col("track").cast("string")))).alias("key"))
-    pairs = (
-        by_title.unionByName(by_track)
-        .where(F.col("filename").isNotNull())
-        .select(F.concat(F.lit("f:"), F.col("filename")).alias("a"), F.col("key").alias("b"))
-        .distinct()
-    )
-    comp = connected_components(pairs)
-    files = comp.where(F.col("node").startswith("f:")).select(
-        F.expr("substring(node, 3)").alias("filename"), "component"
-    )
-    sizes = files.groupBy("component").agg(F.min("filename").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        files.join(sizes.where(F.col("cluster_size") >= 2), "component")
-        .select("filename", "cluster", "cluster_size")
-    )
+    ).select(F.col("filename").alias("member"), F.struct(F.lit(2).alias("kind"), "artist", F.lit(None).cast("string").alias("title"), "album", "track").alias("key"))
+    members = by_title.unionByName(by_track)
+    return clusters_of(members).select(F.col("member").alias("filename"), "cluster", "cluster_size")
