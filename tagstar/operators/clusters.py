@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstar.session import fresh_dir
+from tagstar.session import materialize
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -44,17 +44,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
 
 
-def _materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a parquet table in the checkpoint folder and read it back.
-
-    The table cuts the lineage, is computed exactly once, and lets a lost
-    executor resume from it.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge (a, b) points at a root b and every node has one edge.
 
@@ -77,7 +66,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     that numbering.
     """
     names = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
-    ids = _materialize(names.withColumn("id", F.monotonically_increasing_id()), "cc_nodes")
+    ids = materialize(names.withColumn("id", F.monotonically_increasing_id()), "cc_nodes")
     numbered = (
         edges.join(ids.select(F.col("node").alias("a"), F.col("id").alias("ia")), "a")
         .join(ids.select(F.col("node").alias("b"), F.col("id").alias("ib")), "b")
@@ -85,11 +74,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
-    current = _materialize(numbered, "cc_round")
+    current = materialize(numbered, "cc_round")
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break
-        current = _materialize(_small_star(_large_star(current)), "cc_round")
+        current = materialize(_small_star(_large_star(current)), "cc_round")
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     roots = current.select(F.col("a").alias("id"), F.col("b").alias("root"))

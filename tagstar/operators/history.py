@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstar.functions.columns import utc_month
+from tagstar.functions.columns import null_safe_differs, utc_month
 from tagstar.schema import TAG_COLUMNS
 from tagstar.sources.catalog import drop_header_rows
 
@@ -97,7 +97,7 @@ def _ordered_with_previous(events: DataFrame) -> DataFrame:
 
 
 def _tags_differ(prefix_a: str, prefix_b: str) -> list[tuple[str, Column]]:
-    return [(c, ~F.col(f"{prefix_a}{c}").eqNullSafe(F.col(f"{prefix_b}{c}"))) for c in TAG_COLUMNS]
+    return [(c, null_safe_differs(f"{prefix_a}{c}", f"{prefix_b}{c}")) for c in TAG_COLUMNS]
 
 
 def tag_history(events: DataFrame) -> DataFrame:
