@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagstar.schema import INT_COLUMNS, TAG_COLUMNS
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -143,3 +145,40 @@ def dirty_files(fact: DataFrame) -> DataFrame:
         .groupBy("filename")
         .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     )
+
+
+def tag_completeness(rows: DataFrame) -> DataFrame:
+    """Per tag column of raw scrape rows: rows, missing (NULL), blank and malformed counts.
+
+    ``blank`` counts text that is empty after trimming spaces; ``malformed``
+    counts number columns (track, year, length) whose text is present but not
+    ASCII digits once trimmed, so typing turns it into NULL. One scan and one
+    global aggregation, then the counts are stacked one row per column.
+    """
+    def flags(c: str) -> list[Column]:
+        text = F.col(c)
+        bad = (
+            text.isNotNull() & ~F.trim(text).rlike("^[0-9]+$") if c in INT_COLUMNS else F.lit(False)
+        )
+        return [
+            F.count_if(text.isNull()).alias(f"{c}__missing"),
+            F.count_if(F.coalesce(F.trim(text) == F.lit(""), F.lit(False))).alias(f"{c}__blank"),
+            F.count_if(bad).alias(f"{c}__malformed"),
+        ]
+
+    totals = rows.agg(F.count(F.lit(1)).alias("rows"), *[f for c in TAG_COLUMNS for f in flags(c)])
+    stacked = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column"),
+                    F.col("rows").alias("rows"),
+                    F.col(f"{c}__missing").cast("bigint").alias("missing"),
+                    F.col(f"{c}__blank").cast("bigint").alias("blank"),
+                    F.col(f"{c}__malformed").cast("bigint").alias("malformed"),
+                )
+                for c in TAG_COLUMNS
+            ]
+        )
+    )
+    return totals.select(stacked)

@@ -15,7 +15,7 @@ from tagstar.operators import quality as Q
 from tagstar.operators import reports as R
 from tagstar.operators import windows as W
 from tagstar.session import fresh_dir
-from tagstar.sources.catalog import load_catalog
+from tagstar.sources.catalog import drop_header_rows, load_catalog, read_table
 
 # Typed catalogue rows: header lines dropped, numbers typed when their trimmed
 # text is ASCII digits only.
@@ -283,6 +283,37 @@ def dirty_files(spark: SparkSession, root: str) -> DataFrame:
     return Q.dirty_files(_fact(spark, root))
 
 
+_TAG_COLUMNS = ["album", "artist", "genre", "title", "track", "year", "length"]
+_NUMBER_COLUMNS = ("track", "year", "length")
+
+
+def _completeness_sql(c: str) -> str:
+    malformed = (
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match(trim({c}, ' '), '[0-9]+'))"
+        if c in _NUMBER_COLUMNS else "0"
+    )
+    return (
+        f"SELECT '{c}' AS \"column\", CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS missing, "
+        f"CAST(count(*) FILTER (WHERE trim({c}, ' ') = '') AS BIGINT) AS blank, "
+        f"CAST({malformed} AS BIGINT) AS malformed FROM raw"
+    )
+
+
+# Raw scrape rows without header lines, counted per tag column.
+TAG_COMPLETENESS_SQL = """WITH raw AS (
+  SELECT * FROM tag_rows
+  WHERE NOT coalesce(album = 'album' AND artist = 'artist' AND genre = 'genre' AND title = 'title'
+    AND track = 'track' AND year = 'year' AND length = 'length' AND filename = 'filename', false)
+)
+""" + "\nUNION ALL ".join(_completeness_sql(c) for c in _TAG_COLUMNS)
+
+
+def tag_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag column: rows, and how many are missing, blank or malformed numbers."""
+    return Q.tag_completeness(drop_header_rows(read_table(spark, root, "tag_rows")))
+
+
 # --- reports -----------------------------------------------------------------
 
 CATALOG_STATS_SQL = "WITH " + CATALOG_SQL + """

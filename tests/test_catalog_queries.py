@@ -31,6 +31,7 @@ CASES = [
     (C.violation_counts_by_rule, C.VIOLATION_COUNTS_BY_RULE_SQL),
     (C.violations_by_artist, C.VIOLATIONS_BY_ARTIST_SQL),
     (C.dirty_files, C.DIRTY_FILES_SQL),
+    (C.tag_completeness, C.TAG_COMPLETENESS_SQL),
     (C.catalog_stats, C.CATALOG_STATS_SQL),
     (C.count_by_album, C.COUNT_BY_ALBUM_SQL),
     (C.largest_albums, C.LARGEST_ALBUMS_SQL),
