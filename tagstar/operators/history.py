@@ -88,12 +88,36 @@ def catalog_as_of(events: DataFrame, moment) -> DataFrame:
     return merge_rescans(events.where(F.col("scanned_at") <= F.lit(moment).cast("timestamp")))
 
 
+# Width of the time slices that split one file's events over several tasks.
+SLICE_MICROS = 3_600_000_000
+
+
+def with_neighbour(df: DataFrame, value: Column, name: str, direction: str = "prev") -> DataFrame:
+    """Add ``name``: ``value`` of the previous (or next) event of the same file by scanned_at.
+
+    Events must be unique per (filename, scanned_at). A plain window over a file
+    would put every event of a file in one task; here windows run within
+    (file, hour) slices, and the neighbour across a slice edge comes from a small
+    table of each slice's last (or first) event, ordered per file by slice. That
+    table has one row per non-empty slice, so a file with a huge share of the
+    events spreads over many tasks.
+    """
+    shift = F.lag if direction == "prev" else F.lead
+    sliced = df.withColumn("__slice", F.floor(F.unix_micros(F.col("scanned_at")) / F.lit(SLICE_MICROS)))
+    inside = Window.partitionBy("filename", "__slice").orderBy("scanned_at")
+    with_inside = sliced.withColumn("__inside", shift(value).over(inside))
+    keyed = F.struct(F.col("scanned_at").alias("t"), value.alias("v"))
+    edge = (F.max(keyed) if direction == "prev" else F.min(keyed)).alias("__edge")
+    slices = sliced.groupBy("filename", "__slice").agg(edge)
+    across = shift(F.col("__edge.v")).over(Window.partitionBy("filename").orderBy("__slice"))
+    slices = slices.select("filename", "__slice", across.alias("__across"))
+    joined = with_inside.join(slices, ["filename", "__slice"], "left")
+    return joined.withColumn(name, F.coalesce("__inside", "__across")).drop("__slice", "__inside", "__across")
+
+
 def _ordered_with_previous(events: DataFrame) -> DataFrame:
-    """Resolved events per file in time order, with the previous event beside each."""
-    resolved = resolve_instants(events)
-    w = Window.partitionBy("filename").orderBy("scanned_at")
-    prev = F.lag(F.struct("is_delete", *TAG_COLUMNS)).over(w)
-    return resolved.withColumn("prev", prev)
+    """Resolved events per file, with the previous event of the same file beside each."""
+    return with_neighbour(resolve_instants(events), F.struct("is_delete", *TAG_COLUMNS), "prev", "prev")
 
 
 def _tags_differ(prefix_a: str, prefix_b: str) -> list[tuple[str, Column]]:
@@ -112,12 +136,10 @@ def tag_history(events: DataFrame) -> DataFrame:
     for _, diff in _tags_differ("", "prev."):
         changed = diff if changed is None else changed | diff
     opens = ~F.col("is_delete") & (F.col("prev").isNull() | F.col("prev.is_delete") | changed)
-    bounds = ev.withColumn("opens", opens).where(F.col("opens") | F.col("is_delete"))
-    w = Window.partitionBy("filename").orderBy("scanned_at")
-    return (
-        bounds.withColumn("valid_to", F.lead("scanned_at").over(w))
-        .where(F.col("opens"))
-        .select("filename", F.col("scanned_at").alias("valid_from"), "valid_to", *TAG_COLUMNS)
+    bounds = ev.withColumn("opens", opens).where(F.col("opens") | F.col("is_delete")).drop("prev")
+    ends = with_neighbour(bounds, F.struct("scanned_at"), "next", "next")
+    return ends.where(F.col("opens")).select(
+        "filename", F.col("scanned_at").alias("valid_from"), F.col("next.scanned_at").alias("valid_to"), *TAG_COLUMNS
     )
 
 

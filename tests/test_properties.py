@@ -82,3 +82,23 @@ def test_incremental_merge_equals_one_shot(spark, scrape, rescans):
     once = H.merge_rescans(H.change_events(rows_df, resc_df))
     staged_state = H.latest_state(H.latest_state(H.change_events(rows_df)).unionByName(H.rescan_events(resc_df)))
     assert same_multiset(spark_rows(once), spark_rows(H.present_files(staged_state)))
+
+
+minutes = st.lists(st.tuples(st.sampled_from(["/m/a", "/m/b", "/m/c"]), st.integers(0, 300)), max_size=30, unique=True)
+
+
+@SETTINGS
+@given(data=minutes)
+def test_neighbours_match_a_plain_window(spark, data):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    start = dt.datetime(2025, 3, 1)
+    df = spark.createDataFrame(
+        [(f, start + dt.timedelta(minutes=m), m) for f, m in data], "filename string, scanned_at timestamp, m int"
+    )
+    w = Window.partitionBy("filename").orderBy("scanned_at")
+    for direction, shift in (("prev", F.lag), ("next", F.lead)):
+        got = H.with_neighbour(df, F.struct("m"), "n", direction).select("filename", "m", F.col("n.m").alias("n"))
+        want = df.select("filename", "m", shift("m").over(w).alias("n"))
+        assert same_multiset(spark_rows(got), spark_rows(want))
