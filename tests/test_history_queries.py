@@ -40,3 +40,16 @@ def test_merge_is_idempotent_and_incremental(spark, sf001):
     # Scrape first, rescans as a later batch: same result as all at once.
     staged = ops.latest_state(ops.latest_state(ops.change_events(rows)).unionByName(ops.rescan_events(rescans)))
     assert same_multiset(spark_rows(staged), spark_rows(once))
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    """Months and moments are UTC whatever zone the session renders timestamps in."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for job, sql in ((H.rescan_activity_by_month, H.RESCAN_ACTIVITY_BY_MONTH_SQL), (H.catalog_as_of, H.CATALOG_AS_OF_SQL)):
+            got = spark_rows(job(spark, sf001))
+            want = duckdb_rows(sf001, sql)
+            assert same_multiset(got, want), diff(got, want)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
