@@ -18,4 +18,13 @@ Every operator is a plain function over DataFrames; none creates a session,
 collects rows to the driver or prints.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python workers (the ID3 frame reader, name
+# normalisation, warnings) are shipped with their code, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
