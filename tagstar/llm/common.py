@@ -7,6 +7,7 @@ import types
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -51,3 +52,25 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Itera
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return df.mapInArrow(run, fields)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, for work that needs much memory a row."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, rows):
+            yield batch.slice(k, rows)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of numbers sorted by the first, in parts that never split a run of equal keys."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        columns = [np.concatenate(pair) for pair in zip(held, columns, strict=True)] if held else columns
+        if len(columns[0]):
+            cut = int(np.searchsorted(columns[0], columns[0][-1]))
+            if cut:
+                yield [column[:cut] for column in columns]
+            held = [column[cut:] for column in columns]
+    if held:
+        yield held

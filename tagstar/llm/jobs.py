@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstar.llm import packing, token_files
+from tagstar.llm import exact_substrings, packing, quality, secret_scan, simhash, token_files
+from tagstar.llm.common import stage
 from tagstar.llm.words import encode_documents
 from tagstar.session import fresh_dir
 
@@ -27,7 +28,8 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     and the CRC-32 of the document's ids as little-endian 32-bit numbers.
     """
     path = fresh_dir(spark, "token_files")
-    token_files.write_token_files(encode_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2), path)
+    tokens = encode_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
+    token_files.write_token_files(stage(tokens, "tokens"), path)
     ids = token_files.read_token_files(spark, path)
     return ids.select("doc_id", "start", F.expr("cast(octet_length(ids) div 4 as long)").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
@@ -40,3 +42,31 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def _packed(docs: DataFrame) -> DataFrame:
     packed = packing.pack_documents(encode_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=0), capacity=2048)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint every document and name its group of near duplicates by the smallest doc_id."""
+    found = simhash.near_duplicates(_table(spark, root, "documents"), shingle_words=3, max_bits=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measure every document and keep those that are usual for their language and source."""
+    return quality.judge(_table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Count and place the secrets in every document: known shapes and random-looking strings."""
+    found = secret_scan.find_secrets(_table(spark, root, "documents"), keep=["doc_id"])
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == secret_scan.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(secret_scan.span_list(F.col("base")), 256).alias("base_sha256"), secret_scan.span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every 400-byte string that occurs more than once, and describe what is left."""
+    found = exact_substrings.remove_repeats(_table(spark, root, "documents"), length=400)
+    size = F.octet_length("bytes").cast("long")
+    return found.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

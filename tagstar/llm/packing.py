@@ -108,4 +108,5 @@ def pack_documents(tokens: DataFrame, capacity: int = 2048) -> DataFrame:
     Every id of the input lies in exactly one sequence; sequences have no gaps.
     """
     pieces = stage(cut_documents(tokens, capacity), "pieces")
-    return pieces.join(pack(pieces.select("item", "length"), capacity), "item").drop("item")
+    places = pack(pieces.select("item", "length"), capacity)
+    return pieces.join(places.hint("merge"), "item").drop("item")

@@ -22,17 +22,20 @@ from tokenizers import Tokenizer
 from tagstar.llm.common import map_rows, per_process
 
 ENDING = ".,;:!?"
+#: White space to Python's ``split`` but not to the tokenizers.
+ODD_SPACE = "\x1c\x1d\x1e\x1f"
 
 
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with one tokenizer file."""
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         """``most_words`` bounds the memory for remembered words; it never changes a result."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the unit of parallelism
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
-        self.known: dict[str, bytes] = {}
+        #: None for a unit that cannot be encoded apart from its text.
+        self.known: dict[str, bytes | None] = {}
         spec = json.loads(self.tokenizer.to_str())
         self.special = [token["content"] for token in spec["added_tokens"]]
         text = json.dumps([spec.get("normalizer"), spec.get("pre_tokenizer"), spec["model"].get("end_of_word_suffix")])
@@ -51,14 +54,16 @@ class WordEncoder:
 
     def _units(self, text: str) -> list[str] | None:
         """The words of a text, each with its leading space where that belongs to its tokens."""
-        if re.search("[\x1c-\x1f]", text) or any(token in text for token in self.special):
-            return None
         if self.drops_space:
-            return text.split()
-        if not self.keeps_space or re.search(r" \s|^ | $", text):
+            return None if any(mark in text for mark in ODD_SPACE) else text.split()
+        if not self.keeps_space or text[0] == " ":
             return None
         first, *rest = text.split(" ")
-        return [first, *(" " + word for word in rest)] if first else None
+        return [first, *[" " + word for word in rest]]
+
+    def _stands_alone(self, unit: str) -> bool:
+        """False where a unit's tokens may depend on the text around it."""
+        return unit[:2].strip() != "" and not any(token in unit for token in self.special) and not any(mark in unit for mark in ODD_SPACE)
 
     def _parts(self, unit: str) -> list[str]:
         """Shorter units with the same ids in order, likelier to be known; [unit] when there are none."""
@@ -72,7 +77,9 @@ class WordEncoder:
 
     def _learn(self, units: set[str]) -> None:
         known = self.known
-        parts = {unit: self._parts(unit) for unit in units}
+        alone = {unit for unit in units if self._stands_alone(unit)}
+        known.update(dict.fromkeys(units - alone))
+        parts = {unit: self._parts(unit) for unit in alone}
         new = {part for some in parts.values() for part in some if part not in known}
         plain = [part for part in new if part.lstrip(" ").isalpha()]
         for k in range(0, len(plain), 500):
@@ -106,7 +113,8 @@ class WordEncoder:
                 self.known.clear()
             if missing := set(units).difference(self.known):
                 self._learn(missing)
-            yield b"".join(map(self.known.__getitem__, units))
+            found = list(map(self.known.__getitem__, units))
+            yield self._whole(text) if None in found else b"".join(found)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
