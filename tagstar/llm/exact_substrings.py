@@ -42,16 +42,33 @@ def _finer(names: np.ndarray, offset: int, later: np.ndarray | None = None) -> n
 
 def names(text: np.ndarray, length: int) -> np.ndarray:
     """64-bit bucket identifiers of every string of ``length`` bytes, by place."""
-    level, depth = (text.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93), 1
-    found, reach = None, 0
+    return longer_names((text.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93), length)
+
+
+def longer_names(level: np.ndarray, length: int) -> np.ndarray:
+    """Names of every ``length`` neighbours, from the names of single places."""
+    depth, found, reach = 1, None, 0
     while True:
         if length & depth:
-            found, reach = (level, depth) if found is None else (_finer(level, depth, found), reach + depth)
+            found, reach = (level, depth) if found is None else (_finer(found, reach, level), reach + depth)
         if 2 * depth > length:
             return found
         level, depth = _finer(level, depth), 2 * depth
 
 
+def least_places(names_: np.ndarray, span: int) -> np.ndarray:
+    """For every ``span`` neighbours (of at most 2**PLACE_BITS names), the place of the least name, the first of equals."""
+    mask = np.uint64((1 << PLACE_BITS) - 1)
+    least = (names_ & ~mask) | np.arange(len(names_), dtype=np.uint64)
+    width = 1
+    while 2 * width <= span:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    if span > width:
+        least = np.minimum(least[: len(least) - (span - width)], least[span - width :])
+    return (least & mask).astype(np.int64)
+
+
 def segments(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(anchor name, first string's place, number of strings) of the segments of a text."""
     whole = np.frombuffer(text, np.uint8)
@@ -60,14 +77,7 @@ def segments(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         part = whole[begin : begin + most]
         grams = names(part, GRAM)
         grams ^= grams >> np.uint64(32)
-        least = (grams >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(len(grams), dtype=np.uint64)
-        span, width = length - GRAM + 1, 1
-        while 2 * width <= span:
-            least = np.minimum(least[:-width], least[width:])
-            width *= 2
-        if span > width:
-            least = np.minimum(least[: len(least) - (span - width)], least[span - width :])
-        places = (least & np.uint64(most - 1)).astype(np.int64)
+        places = least_places(grams, length - GRAM + 1)
         first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
         yield grams[places[first]], first + begin, np.diff(np.append(first, len(places)))
 
@@ -174,7 +184,7 @@ def repeated_spans(docs: DataFrame, length: int, crowd: int = 20_000) -> DataFra
     return whole.unionByName(_refined(cut.where("not crowded"), length)).unionByName(_counted(cut.where("crowded"), length))
 
 
-def _without(text: Column, spans: Column) -> Column:
+def without_spans(text: Column, spans: Column) -> Column:
     """(kept, n_spans): ``text`` without the spans, and how many separate runs they form."""
     start = F.struct(F.lit(b"").alias("kept"), F.lit(-1).cast("long").alias("at"), F.lit(0).cast("long").alias("n_spans"))
 
@@ -203,4 +213,4 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc"), F.xxhash64("text").alias("text_hash"), raw.alias("bytes"))
     spans = repeated_spans(keyed.drop("doc_id"), length).groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = keyed.join(spans.hint("merge"), ["doc", "text_hash"], "left")
-    return joined.select("doc_id", "bytes", _without(F.col("bytes"), F.col("spans")).alias("x")).select("doc_id", "bytes", "x.*")
+    return joined.select("doc_id", "bytes", without_spans(F.col("bytes"), F.col("spans")).alias("x")).select("doc_id", "bytes", "x.*")

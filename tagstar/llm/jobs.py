@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstar.llm import exact_substrings, packing, quality, secret_scan, simhash, token_files
+from tagstar.llm import exact_substrings, fuzzy_passages, packing, quality, secret_scan, simhash, token_files
 from tagstar.llm.common import stage
 from tagstar.llm.words import encode_documents
 from tagstar.session import fresh_dir
@@ -70,3 +70,9 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     found = exact_substrings.remove_repeats(_table(spark, root, "documents"), length=400)
     size = F.octet_length("bytes").cast("long")
     return found.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """List the passages of 50 words or more that a document shares, edits included, with an earlier one."""
+    found = fuzzy_passages.shared_passages(_table(spark, root, "documents"), least_words=50)
+    return found.select(F.col("doc").alias("doc_id"), "start", "end", F.col("source").alias("source_doc_id"), "source_start", "source_end", "n_equal")
