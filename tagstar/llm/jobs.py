@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstar.llm import exact_substrings, fuzzy_passages, packing, quality, secret_scan, simhash, token_files
+from tagstar.llm import exact_substrings, fuzzy_passages, neighbours, packing, pieces, quality, secret_scan, simhash, token_files
 from tagstar.llm.common import stage
 from tagstar.llm.words import encode_documents
 from tagstar.session import fresh_dir
@@ -36,10 +36,11 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 ids and say where each piece lies."""
-    return _packed(_table(spark, root, "documents"))
+    return place_in_sequences(_table(spark, root, "documents"))
 
 
-def _packed(docs: DataFrame) -> DataFrame:
+def place_in_sequences(docs: DataFrame) -> DataFrame:
+    """doc_id, piece, start, length, CRC-32 of the ids, sequence_id and offset of every piece of ``docs``."""
     packed = packing.pack_documents(encode_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=0), capacity=2048)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
@@ -76,3 +77,23 @@ def shared_document_passages(spark: SparkSession, root: str) -> DataFrame:
     """List the passages of 50 words or more that a document shares, edits included, with an earlier one."""
     found = fuzzy_passages.shared_passages(_table(spark, root, "documents"), least_words=50)
     return found.select(F.col("doc").alias("doc_id"), "start", "end", F.col("source").alias("source_doc_id"), "source_start", "source_end", "n_equal")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Find the 20 nearest others of every twentieth vector."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Sample a segmentation of every document, decode it again and compare.
+
+    doc_id, n_pieces, the CRC-32 of the piece ids, and whether the text came back.
+    """
+    docs, model = _table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model")
+    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = pieces.decode_pieces(stage(pieces.encode_pieces(keyed, model), "pieces"), model)
+    back = decoded.select("doc_id", F.octet_length("ids").alias("size"), F.crc32("ids").alias("ids_crc32"), F.xxhash64("text").alias("back"))
+    given = keyed.select("doc_id", F.xxhash64("text").alias("given"))
+    same = (F.col("given") == F.col("back")).alias("lossless")
+    return back.join(given.hint("merge"), "doc_id").select("doc_id", F.expr("cast(size div 4 as long)").alias("n_pieces"), "ids_crc32", same)

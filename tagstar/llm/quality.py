@@ -50,7 +50,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (all long).
+    """The columns of ``docs`` but text, with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and n_lines.
 
     Words are parted by ASCII white space; a NULL text has none.
     """
@@ -70,7 +70,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, WHITE, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.regexp_count(text, F.lit("\n")).alias("_breaks"),
+        (F.regexp_count(text, F.lit("\n")) + 1).alias("n_lines"),
     ).select("*", "_found.*").drop("_found")
 
 
@@ -79,9 +79,9 @@ def _shares(measured: DataFrame) -> DataFrame:
     return measured.withColumns({
         "word_length": F.col("word_chars") / words,
         "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-        "dup_line_share": F.col("n_dup_lines") / (F.col("_breaks") + 1),
+        "dup_line_share": F.col("n_dup_lines") / F.col("n_lines"),
         "repeat_share": F.col("n_repeat_words") / words,
-    }).drop("_breaks")
+    })
 
 
 def thresholds(measured: DataFrame, spread: float) -> DataFrame:
@@ -97,14 +97,9 @@ def thresholds(measured: DataFrame, spread: float) -> DataFrame:
     return sketches.select("lang", "source", *(fence(name).alias(f"max_{name}") for name in MARGINS), least.alias("min_word_length"))
 
 
-def judge(docs: DataFrame, spread: float = 6.0) -> DataFrame:
-    """One row per document: doc_id, the measures, base_failed, unusual and kept.
-
-    ``base_failed`` marks fewer than 20 words or over 30 % of words in repeated
-    windows. ``unusual`` names the first measure that lies outside its
-    group's range, NULL when all are usual. ``kept`` is true when neither holds.
-    """
-    measured = stage(_shares(measure(docs.select("doc_id", "text", "lang", "source"))), "measures")
+def _judged(docs: DataFrame, row: Column, spread: float) -> DataFrame:
+    """``row`` for every document, its measures, base_failed, unusual and kept."""
+    measured = stage(_shares(measure(docs.select(row.alias("row"), "text", "lang", "source"))), "measures")
     limits = stage(thresholds(measured.where("n_words > 0"), spread), "thresholds")
     limits = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
@@ -113,8 +108,24 @@ def judge(docs: DataFrame, spread: float = 6.0) -> DataFrame:
         F.when(F.col("word_length") < F.col("min_word_length"), "word_length"),
     )
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return measured.join(limits, same, "left").withColumns({"base_failed": base, "unusual": unusual}).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.col("unusual").isNull()).alias("kept"), "unusual",
-        "word_length", "symbol_share", "dup_line_share", "repeat_share",
+    judged = measured.join(limits, same, "left").withColumns({"base_failed": base, "unusual": unusual})
+    return judged.withColumn("kept", ~F.col("base_failed") & F.col("unusual").isNull())
+
+
+def judge(docs: DataFrame, spread: float = 6.0) -> DataFrame:
+    """One row per document: doc_id, the measures, base_failed, kept and unusual.
+
+    ``base_failed`` marks fewer than 20 words or over 30 % of words in repeated
+    windows. ``unusual`` names the first measure that lies outside its group's
+    range, by ``spread`` times the distance of the quartiles, NULL when all are
+    usual. ``kept`` is true when neither holds. NULL languages and sources are
+    groups of their own; repeated rows stay.
+    """
+    return _judged(docs, F.struct("doc_id"), spread).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "unusual", *MARGINS
     )
+
+
+def keep_good(docs: DataFrame, spread: float = 6.0) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
+    return _judged(docs, F.struct(*docs.columns), spread).where("kept").select("row.*")

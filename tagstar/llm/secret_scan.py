@@ -178,3 +178,10 @@ def span_list(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     names = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
+
+
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with a mark in place of every secret; all rows, columns and other text stay."""
+    names = docs.columns
+    found = find_secrets(docs.select(F.struct(*names).alias("row"), "text"), keep=["row"])
+    return found.select(*((redact(F.col("row.text"), F.col("spans")) if name == "text" else F.col("row")[name]).alias(name) for name in names))

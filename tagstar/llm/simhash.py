@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstar.llm.common import map_rows, stage, whole_groups
@@ -122,3 +122,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     linked = groups.join(smallest, "component").select("fingerprint", "smallest")
     labels = firsts.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first_id").alias("component_id"))
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_first(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: each group keeps the one with the smallest doc_id.
+
+    Of rows with equal doc_id one stays. Rows without a doc_id all stay.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
+    rows = docs.where("doc_id is not null").select("doc_id", F.struct(*docs.columns).alias("row"))
+    kept = rows.join(firsts.hint("merge"), F.col("doc_id") == F.col("_first")).withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
+    return kept.where("copy = 1").select("row.*").unionByName(docs.where("doc_id is null"))
