@@ -134,6 +134,8 @@ def _refined(cut: DataFrame, length: int) -> DataFrame:
             twice = np.zeros(len(named), bool)
             twice[order[1:][same]] = twice[order[:-1][same]] = True
             found = np.flatnonzero(twice)
+            if not len(found):
+                continue
             ends = np.cumsum(strings)
             owner = np.searchsorted(ends, found, side="right")
             hit, at = np.unique(owner, return_index=True)
@@ -175,7 +177,8 @@ def repeated_spans(docs: DataFrame, length: int, crowd: int = 20_000) -> DataFra
     found = stage(_segments(docs, length), "segments")
     shared = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("segment").alias("a"), F.max("segment").alias("b")).where("n > 1")
     shared = shared.select("anchor", (F.col("a") != F.col("b")).alias("mixed"), (F.col("n") > crowd).alias("crowded"))
-    found = stage(found.join(shared.hint("merge"), "anchor"), "shared_segments")
+    # Written first, so that the join reads both sides from shuffles and Spark can split a crowded anchor.
+    found = stage(found.join(stage(shared, "shared_anchors").hint("merge"), "anchor"), "shared_segments")
     place = F.struct("doc", "text_hash", "first", "strings", "mixed", "crowded")
     copies = stage(found.groupBy("anchor", "segment").agg(F.count("*").alias("copies"), F.min(place).alias("x")), "segment_copies")
     whole = found.join(copies.where("copies > 1").select("anchor", "segment").hint("merge"), ["anchor", "segment"])
