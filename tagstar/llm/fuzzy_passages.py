@@ -248,7 +248,8 @@ def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     found = stage(_seed_table(docs), "seeds")
     firsts = found.groupBy("seed").agg(F.min(F.struct("doc", "text_hash", "start")).alias("x"), F.count("*").alias("n")).where("n > 1")
     firsts = firsts.select("seed", F.col("x.doc").alias("source"), F.col("x.text_hash").alias("source_hash"), F.col("x.start").alias("source_start"))
-    matches = found.join(firsts.hint("merge"), "seed").where("doc != source or text_hash != source_hash").drop("seed")
+    # Written first, so that the join reads both sides from shuffles and Spark can split a frequent seed.
+    matches = found.join(stage(firsts, "first_holders").hint("merge"), "seed").where("doc != source or text_hash != source_hash").drop("seed")
     chained = stage(_chain_table(matches), "chains")
     region = lambda first, last: F.struct(F.greatest(F.col(first) - MARGIN, F.lit(0)).alias("first"), (F.col(last) + MARGIN).alias("last"))
     chained = chained.select("doc", "text_hash", "source", "source_hash", "a0", "b0", region("a0", "a1").alias("a"), region("b0", "b1").alias("b"))
