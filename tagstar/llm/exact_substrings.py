@@ -204,16 +204,17 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.when(F.size(F.coalesce(spans, F.array())) > 0, F.aggregate(F.array_sort(spans), start, step, finish)).otherwise(whole)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 20_000) -> DataFrame:
     """(doc_id, bytes, kept, n_spans): every text as UTF-8 bytes, and what is left of it.
 
     Each byte covered by a string of ``length`` bytes that also starts anywhere
     else, the same document included, is removed; strings are judged on the input.
     So all copies of a passage go, and ``kept`` need not be valid UTF-8. A NULL
-    text is empty. Rows that repeat entirely are copies of each other.
+    text is empty. Rows that repeat entirely are copies of each other. ``crowd`` is
+    that of ``repeated_spans``.
     """
     raw = F.coalesce("text", F.lit("")).cast("binary")
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc"), F.xxhash64("text").alias("text_hash"), raw.alias("bytes"))
-    spans = repeated_spans(keyed.drop("doc_id"), length).groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(keyed.drop("doc_id"), length, crowd).groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = keyed.join(spans.hint("merge"), ["doc", "text_hash"], "left")
     return joined.select("doc_id", "bytes", without_spans(F.col("bytes"), F.col("spans")).alias("x")).select("doc_id", "bytes", "x.*")

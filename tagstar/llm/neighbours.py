@@ -40,8 +40,8 @@ class Router(NamedTuple):
 def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
     """The ``degree`` nearest others of every vector, by blocks."""
     out = []
-    for k in range(0, len(vectors), 1024):
-        near = vectors[k : k + 1024] @ vectors.T
+    for k in range(0, len(vectors), 256):
+        near = vectors[k : k + 256] @ vectors.T
         near[np.arange(len(near)), np.arange(k, k + len(near))] = -np.inf
         out.append(np.argpartition(-near, degree - 1, axis=1)[:, :degree])
     return np.concatenate(out)
