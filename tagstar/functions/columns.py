@@ -16,14 +16,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def digits_to_number(c: str | Column, type_name: str = "int") -> Column:
-    """Text to a number when, trimmed of spaces, it is ASCII digits only; else NULL.
+def digits_to_number(c: str | Column, type_name: str = "int", trim: bool = True) -> Column:
+    """Text to a number when it is ASCII digits only, else NULL; ``trim`` first drops outer spaces.
 
     ``' 7'`` and ``'07'`` give 7; ``'A7'``, ``'199x'``, ``'218000.0'`` and values
     that do not fit the type give NULL. Works under ANSI mode.
     """
-    trimmed = F.trim(_col(c))
-    return F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast(type_name))
+    text = F.trim(_col(c)) if trim else _col(c)
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(type_name))
 
 
 def all_equal_own_names(columns: Iterable[str]) -> Column:

@@ -26,16 +26,11 @@ def audio_format_breakdown(files: DataFrame) -> DataFrame:
 def duplicate_audio_content(files: DataFrame) -> DataFrame:
     """Sets of two or more byte-identical non-empty files.
 
-    Only files whose size is shared with another file can be identical, so the
-    sizes are counted first (one small aggregation over the ``length`` column)
-    and only those files are hashed. They are grouped by size and two
-    independent digests of the content (MD5 and SHA-256), computed where the
-    bytes are read; only digests and paths are shuffled, never the content.
+    Files are grouped by size and two independent digests of the content (MD5
+    and SHA-256), computed where the bytes are read; only digests and paths are
+    shuffled, never the content.
     """
-    sized = files.where(F.col("length") > 0)
-    shared = sized.groupBy("length").count().where(F.col("count") >= 2).select("length")
-    candidates = sized.join(shared, "length", "left_semi")
-    digests = candidates.select(
+    digests = files.where(F.col("length") > 0).select(
         "path",
         F.length("content").cast("bigint").alias("bytes"),
         F.md5("content").alias("content_md5"),

@@ -29,7 +29,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _undirected(edges)
-    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    # Written first, so that the join reads both sides from shuffles and Spark can split a hub.
+    low = materialize(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "cc_least")
     # Duplicate edges are removed by the small-star step that always follows.
     return both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
 
@@ -94,7 +95,7 @@ def through_shared_keys(members: DataFrame) -> DataFrame:
     in one component, and the key nodes themselves drop out of the graph.
     """
     pairs = members.where(F.col("member").isNotNull() & F.col("key").isNotNull()).distinct()
-    centre = pairs.groupBy("key").agg(F.min("member").alias("centre"))
+    centre = materialize(pairs.groupBy("key").agg(F.min("member").alias("centre")), "cc_centres")
     return (
         pairs.join(centre, "key")
         .where(F.col("member") != F.col("centre"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstar.functions.columns import blank
+from tagstar.session import materialize
 
 
 def folder(path: str | Column) -> Column:
@@ -61,7 +62,8 @@ def train_and_predict(train: DataFrame, targets: DataFrame) -> DataFrame:
     scored = targets
     choices = []
     for name, keys in _levels():
-        table = _majority(train, keys, name)
+        # Written first, so that the join reads both sides from shuffles and Spark can split a frequent key.
+        table = materialize(_majority(train, keys, name), f"genre_by_{name}")
         key_names = [f"{name}_k{i}" for i in range(len(keys))]
         scored = scored.withColumns({n: k for n, k in zip(key_names, keys)})
         scored = scored.join(table, key_names, "left").drop(*key_names)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstar.operators.normalize import DIMENSIONS, with_keys
+from tagstar.operators.normalize import DIMENSIONS
 
 
 def catalog_stats(df: DataFrame) -> DataFrame:
@@ -30,17 +30,12 @@ def count_by_album(fact: DataFrame) -> DataFrame:
 def largest_albums(df: DataFrame, ordered: bool = True) -> DataFrame:
     """Albums by number of tracks with artist and album names, largest first.
 
-    Groups are (artist_id, album_id) as in :func:`count_by_album`. A key is the
-    hash of its label, so the label of a group is carried through the
-    aggregation instead of joined back from a dimension afterwards; an album
+    Groups are those of :func:`count_by_album`. A key is the hash of its labels,
+    so grouping by the labels gives the same groups without hashing; an album
     whose artist is NULL has no key and shows a NULL name.
     """
-    keyed = with_keys(df)
-    out = keyed.groupBy("artist_id", "album_id").agg(
-        F.any_value(F.when(F.col("artist_id").isNotNull(), F.col("artist"))).alias("artist"),
-        F.any_value(F.when(F.col("album_id").isNotNull(), F.col("album"))).alias("album"),
-        F.count(F.lit(1)).alias("track_count"),
-    ).select("artist", "album", "track_count")
+    album = F.when(F.col("artist").isNotNull(), F.col("album")).alias("album")
+    out = df.groupBy("artist", album).agg(F.count(F.lit(1)).alias("track_count"))
     if ordered:
         out = out.orderBy(F.desc("track_count"), F.asc_nulls_first("artist"), F.asc_nulls_first("album"))
     return out

@@ -208,42 +208,42 @@ CHECK_ALBUM_YEAR_MISSING_SQL = _check_sql("year", "year IS NULL AND album_id IS
 
 def check_track_range(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose track lies outside 1 to 1000, in filename order."""
-    return Q.check_range(_fact(spark, root), "track", 1, 1000)
+    return Q.check_range(_fact(spark, root), "track", 1, 1000, ordered=False)
 
 
 def check_year_range(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose year lies outside 1920 to 10000, in filename order."""
-    return Q.check_range(_fact(spark, root), "year", 1920, 10000)
+    return Q.check_range(_fact(spark, root), "year", 1920, 10000, ordered=False)
 
 
 def check_missing_genre(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows without a genre key."""
-    return Q.check_not_null(_fact(spark, root), "genre_id")
+    return Q.check_not_null(_fact(spark, root), "genre_id", ordered=False)
 
 
 def check_missing_title(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows without a title."""
-    return Q.check_not_null(_fact(spark, root), "title")
+    return Q.check_not_null(_fact(spark, root), "title", ordered=False)
 
 
 def check_missing_artist(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows without an artist key."""
-    return Q.check_not_null(_fact(spark, root), "artist_id")
+    return Q.check_not_null(_fact(spark, root), "artist_id", ordered=False)
 
 
 def check_album_track_missing(spark: SparkSession, root: str) -> DataFrame:
     """Album tracks without a track number."""
-    return Q.check_required_if(_fact(spark, root), "track", "album_id")
+    return Q.check_required_if(_fact(spark, root), "track", "album_id", ordered=False)
 
 
 def check_track_without_album(spark: SparkSession, root: str) -> DataFrame:
     """Rows with a track number but no album key."""
-    return Q.check_forbidden_unless(_fact(spark, root), "track", "album_id")
+    return Q.check_forbidden_unless(_fact(spark, root), "track", "album_id", ordered=False)
 
 
 def check_album_year_missing(spark: SparkSession, root: str) -> DataFrame:
     """Album tracks without a year."""
-    return Q.check_required_if(_fact(spark, root), "year", "album_id")
+    return Q.check_required_if(_fact(spark, root), "year", "album_id", ordered=False)
 
 
 def _violations_cte() -> str:

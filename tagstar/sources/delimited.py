@@ -83,16 +83,18 @@ def scan_delimited(
     )
     text = [F.col(c).cast("string") for c in FLAT_COLUMNS]
     flat = drop_header_rows(
-        raw.select(*[F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(n) for c, n in zip(text, FLAT_COLUMNS)])
+        raw.select(*[F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(n) for c, n in zip(text, FLAT_COLUMNS)]),
+        one_scan=True,
     )
     return type_numbers(flat) if typed else flat
 
 
 # One field of a scrape line: quoted (inner quotes doubled), unquoted (not
-# starting with a quote, no tab), or empty.
-_FIELD = '"(?:[^"]|"")*"|[^\\t"][^\\t]*|'
-_LINE_PATTERN = f"^(?:{_FIELD})(?:\\t(?:{_FIELD})){{{len(FLAT_COLUMNS) - 1}}}$"
-_FIELD_PATTERN = f"({_FIELD})(?:\\t|$)"
+# starting with a quote, no tab), or empty. The possessive quantifiers keep the
+# pattern from recursing, so fields of any length match.
+_FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^\\t"][^\\t]*+|'
+_LINE_PATTERN = f"^(?:{_FIELD})(?:\\t(?:{_FIELD})){{{len(FLAT_COLUMNS) - 1}}}\\z"
+_FIELD_PATTERN = f"({_FIELD})(?:\\t|\\z)"
 
 
 def _unquote(field: Column) -> Column:
@@ -108,7 +110,7 @@ def parse_scrape_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     unclosed quote, goes to the quarantine with its source and line number. All
     parsing is built-in regular expressions, so it stays in the JVM.
     """
-    line = F.regexp_replace(F.col("line"), "\\r$", "")
+    line = F.regexp_replace(F.col("line"), r"\r\z", "")
     prepared = lines.select("source", "line_no", line.alias("text"))
     content = prepared.where((F.col("text") != F.lit("")) & (F.col("text") != F.lit(HEADER_LINE)))
     valid = F.col("text").rlike(_LINE_PATTERN)
