@@ -161,15 +161,19 @@ def passages(a: list[bytes], b: list[bytes]) -> Iterator[tuple[int, int, int, in
         yield start[0], end[0], start[1], end[1], end[2]
 
 
-def _split(text: bytes) -> tuple[list[bytes], list[int], list[int]]:
-    """Words, and where each begins and ends."""
+def _split(text: bytes, cut_before: bool, cut_after: bool) -> tuple[list[bytes], list[int], list[int]]:
+    """Words, and where each begins and ends; without the outer words where the text was cut out of a longer one."""
     found = [(m[0], m.start(), m.end()) for m in re.finditer(rb"[^ \t\n\x0b\x0c\r]+", text)]
+    found = found[cut_before : len(found) - cut_after]
     return tuple(map(list, zip(*found, strict=True))) if found else ([], [], [])
 
 
-def compare(a: bytes, b: bytes, a_seed: int, b_seed: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """(start in a, end in a, start in b, end in b, equal words) of the passages around and after two equal seeds."""
-    (a, a_starts, a_ends), (b, b_starts, b_ends) = _split(a.lower()), _split(b.lower())
+def compare(a: bytes, b: bytes, a_seed: int, b_seed: int, a_cut: tuple[bool, bool] = (False, False), b_cut: tuple[bool, bool] = (False, False)) -> Iterator[tuple[int, int, int, int, int]]:
+    """(start in a, end in a, start in b, end in b, equal words) of the passages around and after two equal seeds.
+
+    ``a_cut`` and ``b_cut`` say whether a text was cut out of a longer one, before and after it.
+    """
+    (a, a_starts, a_ends), (b, b_starts, b_ends) = _split(a.lower(), *a_cut), _split(b.lower(), *b_cut)
     i, j = bisect_left(a_starts, a_seed), bisect_left(b_starts, b_seed)
     for i0, i1, j0, j1, equal in passages(a[i:], b[j:]):
         i0, i1, j0, j1 = i0 + i, i1 + i, j0 + j, j1 + j
@@ -220,8 +224,10 @@ def _aligned_table(pairs: DataFrame, least_words: int) -> DataFrame:
         for batch in small_batches(batches, 2000):
             rows = [
                 (doc, text_hash, source, a_from + a0, a_from + a1, b_from + b0, b_from + b1, equal)
-                for doc, text_hash, source, a_from, b_from, a_seed, b_seed, a, b in zip(*(column.to_pylist() for column in batch.columns), strict=True)
-                for a0, a1, b0, b1, equal in compare(a, b, a_seed - a_from, b_seed - b_from)
+                for doc, text_hash, source, a_from, b_from, a_to, b_to, a_seed, b_seed, a, b in zip(*(column.to_pylist() for column in batch.columns), strict=True)
+                for a0, a1, b0, b1, equal in compare(
+                    a, b, a_seed - a_from, b_seed - b_from, (a_from > 0, len(a) == a_to - a_from), (b_from > 0, len(b) == b_to - b_from)
+                )
                 if equal >= least_words
             ]
             yield dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)) if rows else {name: [] for name in names}
@@ -265,7 +271,7 @@ def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     own = parts.select("doc", "text_hash", F.col("region").alias("a"), F.col("part").alias("a_text"))
     other = parts.select(F.col("doc").alias("source"), F.col("text_hash").alias("source_hash"), F.col("region").alias("b"), F.col("part").alias("b_text"))
     pairs = chained.join(own.hint("merge"), ["doc", "text_hash", "a"]).join(other.hint("merge"), ["source", "source_hash", "b"])
-    pairs = pairs.select("doc", "text_hash", "source", F.col("a.first").alias("a_from"), F.col("b.first").alias("b_from"), "a0", "b0", "a_text", "b_text")
+    pairs = pairs.select("doc", "text_hash", "source", F.col("a.first").alias("a_from"), F.col("b.first").alias("b_from"), F.col("a.last").alias("a_to"), F.col("b.last").alias("b_to"), "a0", "b0", "a_text", "b_text")
     return _aligned_table(pairs, least_words).distinct()
 
 
