@@ -58,3 +58,29 @@ def reconcile(audio_paths: DataFrame, catalog_paths: DataFrame) -> DataFrame:
         "path",
         F.when(F.col("sides") == 2, F.lit("missing_file")).otherwise(F.lit("unscanned_file")).alias("status"),
     )
+
+
+def album_artist_mismatch(parsed: DataFrame) -> DataFrame:
+    """Albums whose files lie under two or more artist folders: compilations filed per song.
+
+    ``parsed`` is the output of :func:`tagstar.operators.ingest.read_audio_tags`. An
+    album is its album artist (the artist of the song where that is absent) and name;
+    the artist folder is the third path segment from the end. Files are folded to
+    one row per (album, folder, song artist) before they are collected.
+    """
+    segments = F.split("path", "/")
+    folder = F.when(F.size(segments) >= 3, F.element_at(segments, -3))
+    files = parsed.where(F.col("version").isNotNull()).select(
+        F.coalesce("album_artist", "artist").alias("album_artist"), "album", folder.alias("folder"), "artist"
+    )
+    named = files.where(F.col("album_artist").isNotNull() & F.col("album").isNotNull() & (F.col("folder") != F.lit("")))
+    folded = named.groupBy("album_artist", "album", "folder", "artist").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        folded.groupBy("album_artist", "album")
+        .agg(
+            F.sort_array(F.collect_set("folder")).alias("artist_folders"),
+            F.sum("n").alias("files"),
+            F.size(F.collect_set("artist")).cast("bigint").alias("song_artists"),
+        )
+        .where(F.size("artist_folders") >= 2)
+    )

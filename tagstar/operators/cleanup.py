@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from tagstar.functions.columns import digits_to_number
+from tagstar.session import materialize
+
 # Unicode white space at either end of a text.
 _OUTER_WHITESPACE = "(?U)^\\s+|\\s+$"
 
@@ -162,3 +165,26 @@ def document_catalog_drift(doc_rows: DataFrame, catalog: DataFrame) -> DataFrame
             F.col("present") == 3, F.coalesce(ordered, F.array().cast("array<string>"))
         ).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
     )
+
+
+def suggest_missing_years(rows: DataFrame) -> DataFrame:
+    """A year for album rows whose year tag is missing or invalid, where the album's valid years agree.
+
+    ``rows`` holds the tags as text; a year is valid when it is digits from 1920 to
+    10000. Returns one row per distinct (filename, artist, album, current_year)
+    with ``suggested_year``. The agreed years are written first, one row per album,
+    so that Spark can split the rows of a huge album in the join.
+    """
+    number = digits_to_number("year")
+    valid = F.when(number.between(1920, 10000), number)
+    albums = _albums(rows)
+    years = albums.where(valid.isNotNull()).groupBy("artist", "album").agg(F.min(valid).alias("low"), F.max(valid).alias("high"))
+    agreed = materialize(
+        years.where(F.col("low") == F.col("high")).select("artist", "album", F.col("low").alias("suggested_year")), "album_years"
+    )
+    open_rows = albums.where(valid.isNull()).select("filename", "artist", "album", F.col("year").alias("current_year"))
+    return (
+        open_rows.join(agreed, ["artist", "album"])
+        .select("filename", "artist", "album", "current_year", "suggested_year")
+        .distinct()
+    )

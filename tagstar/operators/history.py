@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstar.functions.columns import null_safe_differs, utc_month
+from tagstar.functions.columns import digits_to_number, null_safe_differs, utc_month
 from tagstar.schema import TAG_COLUMNS
+from tagstar.session import materialize
 from tagstar.sources.catalog import drop_header_rows
 
 EVENT_COLUMNS = ["filename", "scanned_at", "is_delete"] + TAG_COLUMNS
@@ -116,8 +117,9 @@ def with_neighbour(df: DataFrame, value: Column, name: str, direction: str = "pr
 
 
 def _ordered_with_previous(events: DataFrame) -> DataFrame:
-    """Resolved events per file, with the previous event of the same file beside each."""
-    return with_neighbour(resolve_instants(events), F.struct("is_delete", *TAG_COLUMNS), "prev", "prev")
+    """Resolved events per file, written once, with the previous event of the same file beside each."""
+    resolved = materialize(resolve_instants(events), "resolved_events")
+    return with_neighbour(resolved, F.struct("is_delete", *TAG_COLUMNS), "prev", "prev")
 
 
 def _tags_differ(prefix_a: str, prefix_b: str) -> list[tuple[str, Column]]:
@@ -136,7 +138,9 @@ def tag_history(events: DataFrame) -> DataFrame:
     for _, diff in _tags_differ("", "prev."):
         changed = diff if changed is None else changed | diff
     opens = ~F.col("is_delete") & (F.col("prev").isNull() | F.col("prev.is_delete") | changed)
-    bounds = ev.withColumn("opens", opens).where(F.col("opens") | F.col("is_delete")).drop("prev")
+    bounds = materialize(
+        ev.withColumn("opens", opens).where(F.col("opens") | F.col("is_delete")).drop("prev"), "version_bounds"
+    )
     ends = with_neighbour(bounds, F.struct("scanned_at"), "next", "next")
     return ends.where(F.col("opens")).select(
         "filename", F.col("scanned_at").alias("valid_from"), F.col("next.scanned_at").alias("valid_to"), *TAG_COLUMNS
@@ -197,3 +201,44 @@ def conflicting_filename_rows(rows: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("n").cast("bigint").alias("rows"))
         .where(F.col("versions") >= 2)
     )
+
+
+def library_size_by_month(events: DataFrame) -> DataFrame:
+    """Files present and their total playing time at the end of every UTC month.
+
+    Each file's last event of a month gives its state at the month's end; only the
+    difference from its state before counts, so the running totals go over one row
+    per month. Months without events repeat the totals before them.
+    """
+    monthly = events.withColumn("month", utc_month("scanned_at")).groupBy("filename", "month").agg(_winner(["scanned_at"]))
+    present = F.when(F.col("w.is_delete"), F.lit(0)).otherwise(F.lit(1))
+    playing = F.when(~F.col("w.is_delete"), F.coalesce(digits_to_number("w.length", "bigint"), F.lit(0))).otherwise(F.lit(0))
+    state = monthly.select("filename", "month", present.alias("files"), playing.cast("bigint").alias("ms"))
+    before = Window.partitionBy("filename").orderBy("month")
+    steps = state.select("month", *[(F.col(c) - F.lag(c, 1, 0).over(before)).alias(c) for c in ("files", "ms")])
+    per_month = steps.groupBy("month").agg(F.sum("files").alias("files"), F.sum("ms").alias("ms"))
+    first_day = F.to_date(F.concat(F.col("month"), F.lit("-01")))
+    span = per_month.agg(F.min(first_day).alias("low"), F.max(first_day).alias("high"))
+    months = span.select(F.explode(F.expr("sequence(low, high, interval 1 month)")).alias("day")).select(
+        F.date_format("day", "yyyy-MM").alias("month")
+    )
+    up_to = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.join(per_month, "month", "left").select(
+        "month", *[F.coalesce(F.sum(c).over(up_to), F.lit(0)).cast("bigint").alias(n) for c, n in (("files", "files"), ("ms", "total_ms"))]
+    )
+
+
+def rescan_latency(tag_rescans: DataFrame, files: DataFrame) -> DataFrame:
+    """Per rescan of an existing file, the milliseconds from its modification to the scan.
+
+    Repeated reports of one (filename, scanned_at) count once; a scan before the
+    modification, or a delete, reports none.
+    """
+    scans = tag_rescans.where(F.col("change") == F.lit("upsert")).select("filename", "scanned_at").distinct()
+    times = files.select(F.col("path").alias("filename"), "modification_time")
+    micros = F.unix_micros("scanned_at") - F.unix_micros("modification_time")
+    return (
+        scans.join(times, "filename")
+        .where(F.col("modification_time") <= F.col("scanned_at"))
+        .select("filename", "scanned_at", "modification_time", F.floor(micros / F.lit(1000)).cast("bigint").alias("delay_ms"))
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstar.operators import audio as A
+from tagstar.operators import history as H
 from tagstar.operators import ingest as I
-from tagstar.session import fresh_dir
+from tagstar.session import fresh_dir, materialize
 from tagstar.sources.catalog import drop_header_rows, read_table
 from tagstar.sources.delimited import write_delimited
 
@@ -112,3 +113,36 @@ def audio_catalog_reconcile(spark: SparkSession, root: str) -> DataFrame:
     audio = I.select_audio_files(_files(spark, root)).select("path")
     catalog = drop_header_rows(read_table(spark, root, "tag_rows")).select(F.col("filename").alias("path"))
     return A.reconcile(audio, catalog)
+
+
+def incremental_rescan(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Changes that bring the catalogue up to date with the library, from changed files only.
+
+    Writes ``changes/`` and ``rejects/`` (path and reason) under ``out_dir`` and
+    returns the changes: an upsert per new or modified file, a delete per file gone.
+    """
+    out_dir = out_dir or fresh_dir(spark, "incremental_rescan")
+    files = _files(spark, root)
+    found = materialize(I.changed_files(files, drop_header_rows(read_table(spark, root, "tag_rows"))), "changed_files")
+    parsed = materialize(I.read_changed_tags(files, found), "changed_tags")
+    changes, rejects = I.rescan_changes(parsed, found)
+    changes.write.mode("errorifexists").parquet(f"{out_dir}/changes")
+    rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    return spark.read.parquet(f"{out_dir}/changes")
+
+
+def album_artist_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Albums whose files lie under several artist folders."""
+    return A.album_artist_mismatch(I.read_audio_tags(read_table(spark, root, "album_files")))
+
+
+RESCAN_LATENCY_SQL = """
+SELECT DISTINCT r.filename, r.scanned_at, a.modification_time,
+  CAST((epoch_us(r.scanned_at) - epoch_us(a.modification_time)) // 1000 AS BIGINT) AS delay_ms
+FROM tag_rescans r JOIN audio_files a ON a.path = r.filename
+WHERE r.change = 'upsert' AND a.modification_time <= r.scanned_at"""
+
+
+def rescan_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Delay between a file's modification and each rescan that reported it."""
+    return H.rescan_latency(read_table(spark, root, "tag_rescans"), _files(spark, root))

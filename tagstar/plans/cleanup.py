@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagstar.operators import cleanup as K
+from tagstar.operators import genres
 from tagstar.operators.nested import unnest_documents
 from tagstar.plans.catalog import CATALOG_SQL
 from tagstar.sources.catalog import drop_header_rows, load_catalog, read_table
@@ -75,3 +76,27 @@ def document_catalog_drift(spark: SparkSession, root: str) -> DataFrame:
     """Files whose tags in the earlier document export differ from the current scrape."""
     docs = unnest_documents(read_table(spark, root, "artist_docs"), "songs")
     return K.document_catalog_drift(docs, load_catalog(spark, root))
+
+
+SUGGEST_MISSING_YEARS_SQL = """
+WITH r AS (
+  SELECT filename, artist, album, year, CASE WHEN regexp_full_match(trim(year, ' '), '[0-9]+')
+      AND TRY_CAST(trim(year, ' ') AS INTEGER) BETWEEN 1920 AND 10000 THEN TRY_CAST(trim(year, ' ') AS INTEGER) END AS valid
+  FROM tag_rows
+  WHERE artist IS NOT NULL AND album IS NOT NULL AND NOT coalesce(album = 'album' AND artist = 'artist'
+    AND genre = 'genre' AND title = 'title' AND track = 'track' AND year = 'year' AND length = 'length'
+    AND filename = 'filename', false)
+),
+a AS (SELECT artist, album, min(valid) AS suggested_year FROM r GROUP BY 1, 2 HAVING count(DISTINCT valid) = 1)
+SELECT DISTINCT r.filename, r.artist, r.album, r.year AS current_year, a.suggested_year
+FROM r JOIN a ON a.artist = r.artist AND a.album = r.album WHERE r.valid IS NULL"""
+
+
+def suggest_missing_years(spark: SparkSession, root: str) -> DataFrame:
+    """A year for album files without a valid one, where the rest of the album agrees."""
+    return K.suggest_missing_years(drop_header_rows(read_table(spark, root, "tag_rows")))
+
+
+def genre_canonical_forms(spark: SparkSession, root: str) -> DataFrame:
+    """Every genre spelling with its canonical genre and the rows of both."""
+    return genres.genre_canonical_forms(drop_header_rows(read_table(spark, root, "tag_rows")))

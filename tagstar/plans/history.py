@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagstar.operators import history as H
 from tagstar.session import fresh_dir
 from tagstar.sources.catalog import drop_header_rows, read_table
+from tagstar.streaming.versions import append_delta, read_merged
 
 # Moment at which catalog_as_of reconstructs the catalogue by default.
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -50,16 +51,17 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 MERGE_RESCANS_SQL = _latest_sql()
 
 
-def merge_rescans(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert rescans into the catalogue and write the current catalogue table.
+def merge_rescans(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert the scrape and rescans under ``root`` into the current catalogue table.
 
-    The written table keeps one row per filename, deletes as tombstones, so a
-    later merge can apply further changes; rerunning gives the same table. The
-    returned DataFrame, read back from it, holds the files still present.
+    The table keeps the deciding event per file, deletes included, so changes
+    merged earlier stay unless a later event replaces them, and merging the same
+    rows again changes nothing. A run writes only its own rows; see
+    :mod:`tagstar.streaming.versions`. Returns the files present.
     """
-    out_dir = out_dir or fresh_dir(spark, "current_catalog")
-    H.latest_state(_events(spark, root)).write.mode("overwrite").parquet(out_dir)
-    return H.present_files(spark.read.parquet(out_dir))
+    table_dir = table_dir or fresh_dir(spark, "current_catalog")
+    append_delta(H.latest_state(_events(spark, root)), table_dir)
+    return H.present_files(read_merged(spark, table_dir, H.latest_state))
 
 
 CATALOG_AS_OF_SQL = _latest_sql("WHERE scanned_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'")
@@ -142,3 +144,20 @@ FROM v GROUP BY filename HAVING count(*) >= 2"""
 def conflicting_filename_rows(spark: SparkSession, root: str) -> DataFrame:
     """Paths reported more than once in one scrape with different tags."""
     return H.conflicting_filename_rows(drop_header_rows(read_table(spark, root, "tag_rows")))
+
+
+LIBRARY_SIZE_BY_MONTH_SQL = "WITH " + EVENTS_SQL + """,
+span AS (SELECT date_trunc('month', timezone('UTC', min(scanned_at))) AS low, date_trunc('month', timezone('UTC', max(scanned_at))) AS high FROM events),
+months AS (SELECT unnest(generate_series(low, high, INTERVAL 1 MONTH)) AS m FROM span),
+state AS (
+  SELECT m, filename, arg_max(is_delete, scanned_at) AS gone,
+    arg_max(coalesce(CASE WHEN regexp_full_match(trim(length, ' '), '[0-9]+') THEN TRY_CAST(trim(length, ' ') AS BIGINT) END, 0), scanned_at) AS ms
+  FROM months JOIN resolved ON timezone('UTC', scanned_at) < m + INTERVAL 1 MONTH GROUP BY m, filename)
+SELECT strftime(m, '%Y-%m') AS month, CAST(count(*) FILTER (WHERE NOT gone) AS BIGINT) AS files,
+  CAST(coalesce(sum(ms) FILTER (WHERE NOT gone), 0) AS BIGINT) AS total_ms
+FROM state GROUP BY m"""
+
+
+def library_size_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Files present and total playing time at the end of each month."""
+    return H.library_size_by_month(_events(spark, root))

@@ -23,9 +23,9 @@ from tagstar.operators import quality as Q
 from tagstar.operators import reports as R
 from tagstar.operators import windows as W
 from tagstar.operators.nested import nest_documents
-from tagstar.session import fresh_dir
+from tagstar.session import fresh_dir, materialize
 from tagstar.sources.catalog import load_catalog
-from tagstar.sources.documents import write_documents
+from tagstar.sources.documents import read_documents, write_documents
 
 REPORT_ORDER = ["stats", "show", "validations", "extended-stats", "windowed-aggs", "generate-json"]
 DEFAULT_REPORTS = [r for r in REPORT_ORDER if r != "generate-json"]
@@ -43,12 +43,13 @@ def choose_reports(requested: Iterable[str] | None) -> list[str]:
 
 
 def catalog_reports(
-    flat: DataFrame, requested: Iterable[str] | None = None, json_path: str | None = None, persist: bool = False
+    flat: DataFrame, requested: Iterable[str] | None = None, json_path: str | None = None, persist: bool = False,
+    ordered: bool = True,
 ) -> dict[str, DataFrame]:
     """Named report DataFrames over one typed flat catalogue, in run order.
 
     ``generate-json`` writes the nested documents to ``json_path`` (which must not
-    exist) and yields the documents as a report.
+    exist) and yields the documents as a report. ``ordered`` sorts the listings.
     """
     chosen = choose_reports(requested)
     source = flat.persist(StorageLevel.MEMORY_AND_DISK) if persist else flat
@@ -62,16 +63,16 @@ def catalog_reports(
         elif name == "validations":
             out["validations"] = Q.validate_catalog(star["tracks"])
         elif name == "extended-stats":
-            out["largest_albums"] = R.largest_albums(source)
-            out["album_size_histogram"] = R.album_size_histogram(R.count_by_album(star["tracks"]))
+            out["largest_albums"] = R.largest_albums(source, ordered)
+            out["album_size_histogram"] = R.album_size_histogram(R.count_by_album(star["tracks"]), ordered)
         elif name == "windowed-aggs":
-            out["album_listing"] = W.album_listing(star["tracks"])
+            out["album_listing"] = W.album_listing(star["tracks"], ordered)
         elif name == "generate-json":
             if json_path is None:
                 raise ValueError("generate-json needs json_path")
             docs = nest_documents(N.flatten_star(star))
             write_documents(docs, json_path)
-            out["documents"] = docs.sparkSession.read.json(json_path)
+            out["documents"] = read_documents(docs.sparkSession, json_path)
     return out
 
 
@@ -90,8 +91,12 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
 def run_catalog_reports(
     spark: SparkSession, root: str, requested: Iterable[str] | None = None, json_path: str | None = None
 ) -> DataFrame:
-    """The chosen reports over the catalogue under ``root``, stacked as (report, row_json)."""
+    """The chosen reports over the catalogue under ``root``, stacked as (report, row_json).
+
+    The typed catalogue is written once and every report reads it from there.
+    """
     chosen = choose_reports(requested)
     if "generate-json" in chosen and json_path is None:
         json_path = fresh_dir(spark, "reports_json")
-    return stack_reports(catalog_reports(load_catalog(spark, root), chosen, json_path))
+    source = materialize(load_catalog(spark, root), "report_source")
+    return stack_reports(catalog_reports(source, chosen, json_path, ordered=False))

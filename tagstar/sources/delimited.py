@@ -102,30 +102,35 @@ def _unquote(field: Column) -> Column:
     return F.when(field == F.lit(""), F.lit(None).cast("string")).when(field.startswith('"'), inner).otherwise(field)
 
 
-def parse_scrape_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw scrape lines (source, line_no, line) into typed rows and a quarantine.
+def parse_scrape_lines(lines: DataFrame, carry: tuple[str, ...] = ("source", "line_no")) -> tuple[DataFrame, DataFrame]:
+    """Split raw scrape lines (``line`` and the ``carry`` columns) into typed rows and a quarantine.
 
     One trailing carriage return is removed; blank lines and header lines are
     skipped. A line that does not split into exactly eight fields, or holds an
-    unclosed quote, goes to the quarantine with its source and line number. All
+    unclosed quote, goes to the quarantine with its carried columns. All
     parsing is built-in regular expressions, so it stays in the JVM.
     """
     line = F.regexp_replace(F.col("line"), r"\r\z", "")
-    prepared = lines.select("source", "line_no", line.alias("text"))
+    prepared = lines.select(*carry, line.alias("text"))
     content = prepared.where((F.col("text") != F.lit("")) & (F.col("text") != F.lit(HEADER_LINE)))
     valid = F.col("text").rlike(_LINE_PATTERN)
     fields = F.slice(F.regexp_extract_all(F.col("text"), F.lit(_FIELD_PATTERN), 1), 1, len(FLAT_COLUMNS))
-    good = content.where(valid).select("source", "line_no", fields.alias("f"))
+    good = content.where(valid).select(*carry, fields.alias("f"))
     typed = []
     for i, name in enumerate(FLAT_COLUMNS):
         value = _unquote(F.col("f")[i])
         typed.append((digits_to_number(value, INT_COLUMNS[name]) if name in INT_COLUMNS else value).alias(name))
-    rows = good.select("source", "line_no", *typed)
+    rows = good.select(*carry, *typed)
     unclosed = F.size(F.split(F.col("text"), '"')) % 2 == 0
     quarantine = content.where(~valid).select(
-        "source",
-        "line_no",
+        *carry,
         F.col("text").alias("line"),
         F.when(unclosed, F.lit("unclosed_quote")).otherwise(F.lit("field_count")).alias("reason"),
     )
     return rows, quarantine
+
+
+def read_scrape_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, line) of every line of the text files under ``folder``; only a line feed ends a line."""
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))

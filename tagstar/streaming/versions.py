@@ -49,17 +49,32 @@ def write_delta(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_path(table_dir, _DELTA, batch_id))
 
 
+def read_delta(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote."""
+    return spark.read.parquet(_path(table_dir, _DELTA, batch_id))
+
+
+def append_delta(df: DataFrame, table_dir: str) -> None:
+    """Write rows as the next batch of a table that no stream writes to."""
+    spark = df.sparkSession
+    newest = [*committed(spark, table_dir, _DELTA)[-1:], *(k - 1 for k in committed(spark, table_dir, _SNAPSHOT)[-1:])]
+    write_delta(df, table_dir, max(newest, default=-1) + 1)
+
+
 def write_snapshot(df: DataFrame, table_dir: str, k: int) -> None:
     """Write a snapshot that stands for every delta below ``k``."""
     df.write.mode("overwrite").parquet(_path(table_dir, _SNAPSHOT, k))
 
 
-def read_merged(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-    """The newest snapshot and the deltas at or above it, folded by ``merge``; None when empty."""
-    snapshots = committed(spark, table_dir, _SNAPSHOT)
+def read_merged(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame], DataFrame], before: int | None = None) -> DataFrame | None:
+    """The newest snapshot and the deltas at or above it, folded by ``merge``; None when empty.
+
+    ``before`` gives the table as it stood before that batch.
+    """
+    snapshots = [k for k in committed(spark, table_dir, _SNAPSHOT) if before is None or k <= before]
     k = snapshots[-1] if snapshots else 0
     paths = [_path(table_dir, _SNAPSHOT, k)] if snapshots else []
-    paths += [_path(table_dir, _DELTA, b) for b in committed(spark, table_dir, _DELTA) if b >= k]
+    paths += [_path(table_dir, _DELTA, b) for b in committed(spark, table_dir, _DELTA) if b >= k and (before is None or b < before)]
     if not paths:
         return None
     return merge(spark.read.parquet(*paths))
