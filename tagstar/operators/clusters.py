@@ -6,7 +6,7 @@ each round is two aggregations and two joins over the edge list, and the
 number of rounds grows with the logarithm of the component size, so chains of
 any length converge. Every round is written as a table in the session's
 checkpoint folder, which cuts the lineage and lets a lost executor recompute
-only the current round.
+only the current round; the round before it is then deleted.
 
 Rows that share a key are linked as a star on the key's smallest member, never
 by emitting every pair within the group, so a key shared by a huge number of
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstar.session import materialize
+from tagstar.session import drop_own_table, materialize, write_table
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -27,10 +27,12 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return _undirected(edges).groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+
+
+def _large_star(edges: DataFrame, low: DataFrame) -> DataFrame:
     both = _undirected(edges)
-    # Written first, so that the join reads both sides from shuffles and Spark can split a hub.
-    low = materialize(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "cc_least")
     # Duplicate edges are removed by the small-star step that always follows.
     return both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
 
@@ -75,11 +77,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
-    current = materialize(numbered, "cc_round")
+    spark = edges.sparkSession
+    path = write_table(numbered, "cc_round")
+    current = spark.read.parquet(path)
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break
-        current = materialize(_small_star(_large_star(current)), "cc_round")
+        # Written first, so that the join reads both sides from shuffles and Spark can split a hub.
+        low = write_table(_least_neighbours(current), "cc_least")
+        following = write_table(_small_star(_large_star(current, spark.read.parquet(low))), "cc_round")
+        for used in (path, low):
+            drop_own_table(spark, used)
+        path, current = following, spark.read.parquet(following)
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     roots = current.select(F.col("a").alias("id"), F.col("b").alias("root"))

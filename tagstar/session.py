@@ -37,12 +37,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def drop_own_table(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the calling job wrote with :func:`write_table`."""
+    table = spark._jvm.org.apache.hadoop.fs.Path(path)
+    table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+
+
+def write_table(df: DataFrame, name: str) -> str:
+    """Write ``df`` as a parquet table in a new folder under the checkpoint folder; return its path."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a parquet table under the checkpoint folder and read it back.
 
     The table cuts the lineage, is computed exactly once, and lets work lost with
     an executor resume from it instead of from the start.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_table(df, name))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tagstar.schema import EXPORT_DOCUMENT_SCHEMA
 
@@ -22,6 +23,15 @@ def read_documents(spark: SparkSession, path: str, schema: StructType = EXPORT_D
     """Read JSON Lines documents with a declared schema: no inference pass, no widening.
 
     Field names, order and types come from ``schema``; a missing field is NULL,
-    and NULL and empty arrays stay apart.
+    and NULL and empty arrays stay apart. Lines that are no such document give no
+    row; :func:`broken_documents` lists them.
     """
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path)
+
+
+def broken_documents(spark: SparkSession, path: str, schema: StructType = EXPORT_DOCUMENT_SCHEMA) -> DataFrame:
+    """(file, line) of every non-blank line that is no valid JSON document of ``schema``."""
+    mark = "_broken"
+    parsed = F.from_json("line", StructType([*schema, StructField(mark, StringType())]), {"columnNameOfCorruptRecord": mark})
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    return lines.where((F.trim("line") != F.lit("")) & parsed[mark].isNotNull())

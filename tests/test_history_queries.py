@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tagstar.plans import history as H
+from tagstar.schema import RESCAN_SCHEMA, TAG_ROW_SCHEMA
 from tests.oracle import diff, duckdb_rows, same_multiset, spark_rows
 
 CASES = [
@@ -15,6 +18,7 @@ CASES = [
     (H.artist_renames, H.ARTIST_RENAMES_SQL),
     (H.rescan_activity_by_month, H.RESCAN_ACTIVITY_BY_MONTH_SQL),
     (H.conflicting_filename_rows, H.CONFLICTING_FILENAME_ROWS_SQL),
+    (H.library_size_by_month, H.LIBRARY_SIZE_BY_MONTH_SQL),
 ]
 
 
@@ -53,3 +57,26 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
             assert same_multiset(got, want), diff(got, want)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_merge_keeps_earlier_changes(spark, tmp_path):
+    """A second batch is merged into the existing table; merging it again changes nothing."""
+    def day(d):
+        return dt.datetime(2025, 3, d)
+
+    def folder(name, rows, rescans):
+        root = tmp_path / name
+        spark.createDataFrame(rows, TAG_ROW_SCHEMA).write.parquet(f"{root}/tag_rows.parquet")
+        spark.createDataFrame(rescans, RESCAN_SCHEMA).write.parquet(f"{root}/tag_rescans.parquet")
+        return str(root)
+
+    # Made-up files: the first folder renames a and deletes b, the second adds c and reports b late.
+    tags = ["Pop", "One", "1", "2000", "1000"]
+    first = folder("first", [(day(1), "A", "Ash", *tags, "/m/a.mp3"), (day(1), "B", "Birch", *tags, "/m/b.mp3")],
+                   [(day(4), "upsert", "A", "The Ash", *tags, "/m/a.mp3"), (day(5), "delete", *[None] * 7, "/m/b.mp3")])
+    second = folder("second", [(day(2), "C", "Cedar", *tags, "/m/c.mp3")], [(day(3), "upsert", "B", "Birch", *tags, "/m/b.mp3")])
+    table = str(tmp_path / "table")
+    for root in (first, second, second):
+        got = H.merge_rescans(spark, root, table)
+        if root == second:
+            assert sorted((r.filename, r.artist) for r in got.collect()) == [("/m/a.mp3", "The Ash"), ("/m/c.mp3", "Cedar")]
