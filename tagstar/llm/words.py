@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,6 +33,7 @@ class WordEncoder:
         """``most_words`` bounds the memory for remembered words; it never changes a result."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the unit of parallelism
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
         self.most_words = most_words
         #: None for a unit that cannot be encoded apart from its text.
         self.known: dict[str, bytes | None] = {}
@@ -50,7 +51,8 @@ class WordEncoder:
             self.newline = vocabulary["Ċ"]
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4").tobytes()
 
     def _units(self, text: str) -> list[str] | None:
         """The words of a text, each with its leading space where that belongs to its tokens."""
@@ -82,17 +84,26 @@ class WordEncoder:
         parts = {unit: self._parts(unit) for unit in alone}
         new = {part for some in parts.values() for part in some if part not in known}
         plain = [part for part in new if part.lstrip(" ").isalpha()]
-        for k in range(0, len(plain), 500):
-            self._learn_plain(plain[k : k + 500])
+        known.update((part, self._merge(part)) for part in plain if part.isascii())
+        others = [part for part in plain if not part.isascii()]
+        for k in range(0, len(others), 500):
+            self._learn_plain(others[k : k + 500])
         for part in new:
             if part not in known:
                 known[part] = self._whole(part)
         for unit, some in parts.items():
             known[unit] = b"".join([known[part] for part in some])
 
+    def _merge(self, word: str) -> bytes:
+        """Ids of ASCII letters, maybe after a space: what is done before the merges leaves them as they are."""
+        prepared = word.lower() if self.drops_space else word.replace(" ", "Ġ")
+        ids = [token.id for token in self.merges.tokenize(prepared)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _learn_plain(self, words: list[str]) -> None:
         """Words of letters only, in one call: their ids are parted at word ends or line breaks."""
-        ids = np.array(self.tokenizer.encode("\n".join(words), add_special_tokens=False).ids, "<u4")
+        [encoding] = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
         if self.drops_space:
             ends = np.flatnonzero(self.last[ids]) + 1
             found = np.split(ids, ends[:-1])
