@@ -41,17 +41,17 @@ def album_value_conflicts(df: DataFrame, column: str, out_name: str) -> DataFram
 
 
 def album_year_conflicts(df: DataFrame) -> DataFrame:
-    """Albums whose tracks carry more than one year: artist, album, years ascending."""
+    """Albums whose songs carry more than one year: artist, album, years ascending."""
     return album_value_conflicts(df, "year", "years")
 
 
 def album_genre_conflicts(df: DataFrame) -> DataFrame:
-    """Albums whose tracks carry more than one genre text: artist, album, genres by code point."""
+    """Albums whose songs carry more than one genre text: artist, album, genres by code point."""
     return album_value_conflicts(df, "genre", "genres")
 
 
 def track_number_gaps(df: DataFrame, low: int = 1, high: int = 1000) -> DataFrame:
-    """Albums with missing or repeated track numbers among tracks ``low``..``high``.
+    """Albums with missing or repeated track numbers among numbers ``low``..``high``.
 
     ``missing`` lists numbers from 1 to the largest track that no row has;
     ``repeated`` lists numbers found on two or more distinct filenames. Rows are
@@ -61,10 +61,10 @@ def track_number_gaps(df: DataFrame, low: int = 1, high: int = 1000) -> DataFram
     per_track = in_range.groupBy("artist", "album", "track").agg(F.count_distinct("filename").alias("files"))
     per_album = per_track.groupBy("artist", "album").agg(
         F.max("track").alias("max_track"),
-        F.collect_list("track").alias("tracks"),
+        F.collect_list("track").alias("numbers"),
         F.sort_array(F.collect_list(F.when(F.col("files") >= 2, F.col("track")))).alias("repeated"),
     )
-    missing = F.array_except(F.sequence(F.lit(1), F.col("max_track")), F.col("tracks"))
+    missing = F.array_except(F.sequence(F.lit(1), F.col("max_track")), F.col("numbers"))
     return (
         per_album.select(
             "artist", "album", F.col("max_track").cast("int"), missing.alias("missing"), "repeated"

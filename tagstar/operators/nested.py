@@ -1,6 +1,6 @@
 """Flat rows to nested per-artist documents and back.
 
-Nesting runs in two aggregations: tracks per (artist, album, year), then album
+Nesting runs in two aggregations: songs per (artist, album, year), then album
 entries per artist. Arrays are sorted inside each group by their fields in order,
 NULLs first, so the documents do not depend on partitioning. The album level is
 computed in parallel; only the final array of one artist is built in one task.
@@ -16,36 +16,36 @@ from tagstar.functions.columns import format_duration
 TRACK_FIELDS = ["track", "title", "filename", "genre", "length"]
 
 
-def nest_albums(flat: DataFrame, tracks_field: str = "tracks") -> DataFrame:
-    """One row per distinct (artist, album, year), NULLs included, with its sorted tracks."""
+def nest_albums(flat: DataFrame, songs_field: str = "tracks") -> DataFrame:
+    """One row per distinct (artist, album, year), NULLs included, with its sorted songs."""
     track = F.struct(*[F.col(c) for c in TRACK_FIELDS])
-    return flat.groupBy("artist", "album", "year").agg(F.sort_array(F.collect_list(track)).alias(tracks_field))
+    return flat.groupBy("artist", "album", "year").agg(F.sort_array(F.collect_list(track)).alias(songs_field))
 
 
-def nest_artists(albums: DataFrame, tracks_field: str = "tracks") -> DataFrame:
+def nest_artists(albums: DataFrame, songs_field: str = "tracks") -> DataFrame:
     """One document per distinct artist, NULL included, with its sorted album entries."""
-    entry = F.struct("album", "year", tracks_field)
+    entry = F.struct("album", "year", songs_field)
     return albums.groupBy("artist").agg(F.sort_array(F.collect_list(entry)).alias("albums"))
 
 
-def nest_documents(flat: DataFrame, tracks_field: str = "tracks") -> DataFrame:
+def nest_documents(flat: DataFrame, songs_field: str = "tracks") -> DataFrame:
     """Flat rows (with labels) to nested artist documents."""
-    return nest_artists(nest_albums(flat, tracks_field), tracks_field)
+    return nest_artists(nest_albums(flat, songs_field), songs_field)
 
 
-def unnest_documents(docs: DataFrame, tracks_field: str = "songs") -> DataFrame:
+def unnest_documents(docs: DataFrame, songs_field: str = "songs") -> DataFrame:
     """One flat row per track entry of each album entry of each document.
 
     NULL or empty arrays give no row; values are unchanged; documents with a NULL
     artist are kept.
     """
     albums = docs.select("artist", F.inline("albums"))
-    tracks = albums.select("artist", "album", "year", F.inline(tracks_field))
-    return tracks.select("album", "artist", "genre", "title", "track", "year", "length", "filename")
+    songs = albums.select("artist", "album", "year", F.inline(songs_field))
+    return songs.select("album", "artist", "genre", "title", "track", "year", "length", "filename")
 
 
 def nested_album_summary(flat: DataFrame) -> DataFrame:
-    """Tracks and formatted total time per (artist, album, year) of flat rows from documents.
+    """Songs and formatted total time per (artist, album, year) of flat rows from documents.
 
     Only rows with both artist and album take part; an album with two years is
     two rows. The total time sums the non-NULL lengths and is NULL when all are.

@@ -28,7 +28,7 @@ def count_by_album(fact: DataFrame) -> DataFrame:
 
 
 def largest_albums(df: DataFrame, ordered: bool = True) -> DataFrame:
-    """Albums by number of tracks with artist and album names, largest first.
+    """Albums by number of songs with artist and album names, largest first.
 
     Groups are those of :func:`count_by_album`. A key is the hash of its labels,
     so grouping by the labels gives the same groups without hashing; an album

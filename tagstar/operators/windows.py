@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagstar.functions.columns import format_duration
 
 
-def album_tracks(fact: DataFrame) -> DataFrame:
+def album_songs(fact: DataFrame) -> DataFrame:
     """Fact rows that have both a track number and an album key."""
     return fact.where(F.col("track").isNotNull() & F.col("album_id").isNotNull())
 
@@ -26,7 +26,7 @@ def album_track_totals(rows: DataFrame, total: str = "sum") -> DataFrame:
     """Per (album_id, track): the album total and the running length.
 
     ``track_total`` is the album's sum of track numbers (``total="sum"``, so 15
-    tracks give 120) or its number of tracks (``total="count"``). ``running_ms``
+    songs give 120) or its number of songs (``total="count"``). ``running_ms``
     sums the non-NULL lengths of all rows of the album whose track is at most
     this one; it is NULL when all of them are NULL.
     """
@@ -34,20 +34,20 @@ def album_track_totals(rows: DataFrame, total: str = "sum") -> DataFrame:
         raise ValueError("total is 'sum' or 'count'")
     per_track = rows.groupBy("album_id", "track").agg(
         F.sum("length").alias("__len"),
-        (F.sum("track") if total == "sum" else F.count(F.lit(1))).alias("__tracks"),
+        (F.sum("track") if total == "sum" else F.count(F.lit(1))).alias("__numbers"),
     )
     album = Window.partitionBy("album_id")
     upto = album.orderBy("track").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_track.select(
         "album_id",
         "track",
-        F.sum("__tracks").over(album).alias("track_total"),
+        F.sum("__numbers").over(album).alias("track_total"),
         F.sum("__len").over(upto).alias("running_ms"),
     )
 
 
 def _with_totals(fact: DataFrame, total: str = "sum") -> DataFrame:
-    rows = album_tracks(fact)
+    rows = album_songs(fact)
     return rows.join(album_track_totals(rows, total), ["album_id", "track"], "inner")
 
 

@@ -232,7 +232,7 @@ def check_missing_artist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_album_track_missing(spark: SparkSession, root: str) -> DataFrame:
-    """Album tracks without a track number."""
+    """Album songs without a track number."""
     return Q.check_required_if(_fact(spark, root), "track", "album_id", ordered=False)
 
 
@@ -242,7 +242,7 @@ def check_track_without_album(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_album_year_missing(spark: SparkSession, root: str) -> DataFrame:
-    """Album tracks without a year."""
+    """Album songs without a year."""
     return Q.check_required_if(_fact(spark, root), "year", "album_id", ordered=False)
 
 
@@ -345,7 +345,7 @@ ORDER BY track_count DESC, artist NULLS FIRST, album NULLS FIRST"""
 
 
 def largest_albums(spark: SparkSession, root: str) -> DataFrame:
-    """Albums by number of tracks, largest first, with artist and album names."""
+    """Albums by number of songs, largest first, with artist and album names."""
     return R.largest_albums(_catalog(spark, root))
 
 
@@ -356,7 +356,7 @@ FROM c GROUP BY track_count ORDER BY number_of_albums DESC, track_count"""
 
 
 def album_size_histogram(spark: SparkSession, root: str) -> DataFrame:
-    """How many albums have each number of tracks."""
+    """How many albums have each number of songs."""
     return R.album_size_histogram(R.count_by_album(N.build_fact(_catalog(spark, root))))
 
 
@@ -434,5 +434,5 @@ def running_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def album_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Album tracks with position, formatted length and formatted running time."""
+    """Album songs with position, formatted length and formatted running time."""
     return W.album_listing(N.build_fact(_catalog(spark, root)))

@@ -23,22 +23,22 @@ ALBUM_GENRE_CONFLICTS_SQL = _conflict_sql("genre", "genres")
 
 
 def album_year_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """Albums whose tracks carry more than one year."""
+    """Albums whose songs carry more than one year."""
     return K.album_year_conflicts(load_catalog(spark, root))
 
 
 def album_genre_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """Albums whose tracks carry more than one genre text."""
+    """Albums whose songs carry more than one genre text."""
     return K.album_genre_conflicts(load_catalog(spark, root))
 
 
 TRACK_NUMBER_GAPS_SQL = "WITH " + CATALOG_SQL + """,
 t AS (SELECT artist, album, track, count(DISTINCT filename) AS files FROM catalog
       WHERE artist IS NOT NULL AND album IS NOT NULL AND track BETWEEN 1 AND 1000 GROUP BY 1, 2, 3),
-a AS (SELECT artist, album, max(track) AS max_track, list(track) AS tracks,
+a AS (SELECT artist, album, max(track) AS max_track, list(track) AS numbers,
         coalesce(list_sort(list(track) FILTER (WHERE files >= 2)), []) AS repeated
       FROM t GROUP BY 1, 2),
-m AS (SELECT *, CAST(list_filter(range(1, max_track + 1), lambda x: NOT list_contains(tracks, x)) AS INTEGER[]) AS missing
+m AS (SELECT *, CAST(list_filter(range(1, max_track + 1), lambda x: NOT list_contains(numbers, x)) AS INTEGER[]) AS missing
       FROM a)
 SELECT artist, album, max_track, missing, CAST(repeated AS INTEGER[]) AS repeated FROM m
 WHERE len(missing) > 0 OR len(repeated) > 0"""

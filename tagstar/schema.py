@@ -44,13 +44,13 @@ def _track_struct() -> T.StructType:
     )
 
 
-def document_schema(tracks_field: str = "tracks") -> T.StructType:
-    """Nested per-artist document: artist, albums[{album, year, <tracks_field>[...]}]."""
+def document_schema(songs_field: str = "tracks") -> T.StructType:
+    """Nested per-artist document: artist, albums[{album, year, <songs_field>[...]}]."""
     album = T.StructType(
         [
             T.StructField("album", T.StringType()),
             T.StructField("year", T.IntegerType()),
-            T.StructField(tracks_field, T.ArrayType(_track_struct())),
+            T.StructField(songs_field, T.ArrayType(_track_struct())),
         ]
     )
     return T.StructType(

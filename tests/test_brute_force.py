@@ -201,7 +201,7 @@ def test_artist_documents(spark, sf001):
     got = {r.artist: r.albums for r in IO.export_artist_documents(spark, sf001).collect()}
     assert set(got) == set(docs)
     for artist, albums in docs.items():
-        entries = [(a, y, tuple(_norm(t) for t in tracks)) for a, y, tracks in got[artist]]
+        entries = [(a, y, tuple(_norm(t) for t in songs)) for a, y, songs in got[artist]]
         want = [(a, y, tuple(sorted(t, key=lambda x: tuple((v is not None, v) for v in x)))) for (a, y), t in albums.items()]
         want.sort(key=lambda e: ((e[0] is not None, e[0]), (e[1] is not None, e[1])))
         assert [(a, y) for a, y, _ in entries] == [(a, y) for a, y, _ in want]

@@ -97,13 +97,13 @@ def test_album_listing(star):
     assert by_title["No length"] == ("0/0", None, None)
 
 
-def test_position_can_count_tracks(star):
+def test_position_can_count_songs(star):
     by_title = {r.title: r.fmt_track for r in W.album_listing(star["tracks"], total="count").collect()}
     assert by_title["Intro"] == "1/4" and by_title["Tenth"] == "10/4"
 
 
 def test_documented_album_example(spark):
-    """Fifteen tracks numbered 1 to 15 give '1/120', and times accumulate."""
+    """Fifteen songs numbered 1 to 15 give '1/120', and times accumulate."""
     lengths = [218000, 201000, 179000] + [100000] * 12
     rows = [("Album", "Artist", "Soul", f"T{i}", i, 1970, lengths[i - 1], f"g{i:02d}") for i in range(1, 16)]
     fact = N.build_fact(spark.createDataFrame(rows, FLAT_SCHEMA))
