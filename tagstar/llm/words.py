@@ -13,6 +13,7 @@ import json
 import os
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,11 @@ from tagstar.llm.common import map_rows, per_process
 ENDING = ".,;:!?"
 #: White space to Python's ``split`` but not to the tokenizers.
 ODD_SPACE = "\x1c\x1d\x1e\x1f"
+#: The last letter of the Latin blocks.
+LAST_LATIN = "\u024f"
+#: Byte-level vocabularies spell a byte as its Latin-1 character where that is visible, else as the next one from U+0100.
+HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {byte: 0x100 + k for k, byte in enumerate(HIDDEN_BYTES)}
 
 
 class WordEncoder:
@@ -63,9 +69,13 @@ class WordEncoder:
         first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]
 
-    def _stands_alone(self, unit: str) -> bool:
-        """False where a unit's tokens may depend on the text around it."""
-        return unit[:2].strip() != "" and not any(token in unit for token in self.special) and not any(mark in unit for mark in ODD_SPACE)
+    def _bound(self, units: set[str]) -> set[str]:
+        """The units whose tokens may depend on the text around them."""
+        marks = [*self.special, *ODD_SPACE]
+        everything = "\n".join(units)
+        present = [mark for mark in marks if mark in everything]
+        bound = {unit for unit in units if not unit[:2].strip()}
+        return bound | {unit for unit in units if any(mark in unit for mark in present)} if present else bound
 
     def _parts(self, unit: str) -> list[str]:
         """Shorter units with the same ids in order, likelier to be known; [unit] when there are none."""
@@ -73,32 +83,51 @@ class WordEncoder:
         if newline and head.strip() and tail and not head[-1].isspace() and not tail[0].isspace():
             return [*self._parts(head), "\n", *self._parts(tail)]
         core = unit.rstrip(ENDING)
-        if core != unit and core and core[-1].isalnum():
+        if core != unit and core and core[-1].lower().isalnum():
             return [*self._parts(core), unit[len(core):]]
         return [unit.lower()] if self.drops_space and unit.isascii() else [unit]
 
     def _learn(self, units: set[str]) -> None:
         known = self.known
-        alone = {unit for unit in units if self._stands_alone(unit)}
-        known.update(dict.fromkeys(units - alone))
-        parts = {unit: self._parts(unit) for unit in alone}
-        new = {part for some in parts.values() for part in some if part not in known}
-        plain = [part for part in new if part.lstrip(" ").isalpha()]
-        known.update((part, self._merge(part)) for part in plain if part.isascii())
-        others = [part for part in plain if not part.isascii()]
-        for k in range(0, len(others), 500):
-            self._learn_plain(others[k : k + 500])
-        for part in new:
+        bound = self._bound(units)
+        known.update(dict.fromkeys(bound))
+        plain, parts = set(), {}
+        for unit in units - bound:
+            if unit.lstrip(" ").isalpha():
+                plain.add(unit)
+            else:
+                parts[unit] = self._parts(unit)
+        others = {part for some in parts.values() for part in some if part not in known}
+        plain.update(part for part in others if part.lstrip(" ").isalpha())
+        distant = []
+        for word in plain:
+            prepared = self._prepared(word)
+            if prepared is None:
+                distant.append(word)
+            else:
+                ids = [token.id for token in self.merges.tokenize(prepared)]
+                known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        for k in range(0, len(distant), 500):
+            self._learn_plain(distant[k : k + 500])
+        for part in others | set(distant):
             if part not in known:
                 known[part] = self._whole(part)
         for unit, some in parts.items():
             known[unit] = b"".join([known[part] for part in some])
 
-    def _merge(self, word: str) -> bytes:
-        """Ids of ASCII letters, maybe after a space: what is done before the merges leaves them as they are."""
-        prepared = word.lower() if self.drops_space else word.replace(" ", "Ġ")
-        ids = [token.id for token in self.merges.tokenize(prepared)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _prepared(self, word: str) -> str | None:
+        """A word of Latin letters, maybe after a space, as the merges expect it; None for other scripts.
+
+        Normalization leaves these letters as they are, so only case and the
+        spelling of bytes as characters are left to do.
+        """
+        if self.drops_space:
+            word = word.lower()
+        if word.isascii():
+            return word.replace(" ", "Ġ")
+        if max(word) > LAST_LATIN or not word.lstrip(" ").isalpha():
+            return None
+        return word.encode().decode("latin-1").translate(BYTE_LETTERS)
 
     def _learn_plain(self, words: list[str]) -> None:
         """Words of letters only, in one call: their ids are parted at word ends or line breaks."""
@@ -120,8 +149,8 @@ class WordEncoder:
             if units is None:
                 yield self._whole(text)
                 continue
-            if len(self.known) > self.most_words:
-                self.known.clear()
+            if len(self.known) > self.most_words:  # frequent words were met first
+                self.known = dict(islice(self.known.items(), self.most_words // 3))
             if missing := set(units).difference(self.known):
                 self._learn(missing)
             found = list(map(self.known.__getitem__, units))

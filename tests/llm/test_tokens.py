@@ -25,7 +25,7 @@ def both(request):
 
 
 @settings(max_examples=400, deadline=None)
-@given(text=st.text(alphabet=st.one_of(st.sampled_from(" \n\t.,'!sSaAbZé \x1c　Σ3日"), st.characters(codec="utf-8")), max_size=60))
+@given(text=st.text(alphabet=st.one_of(st.sampled_from(" \n\t.,'!sSaAbZé \x1c　Σ3日İ"), st.characters(codec="utf-8")), max_size=60))
 def test_words_give_the_ids_of_the_whole_text(both, text):
     fast, whole = both
     assert np.frombuffer(next(fast.encode([text])), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
