@@ -1,31 +1,26 @@
 """Where jobs keep their intermediate and output tables.
 
 Jobs that cut lineage or write tables put them under the session's
-``spark.checkpoint.dir``: on a cluster that is a shared, fault-tolerant folder
-that survives the loss of executors. A local session without one gets a fresh
-folder of its own, since there the local disk is the only storage there is.
+``spark.checkpoint.dir``, a shared, fault-tolerant folder that survives the loss
+of executors. Where it is unset they use a folder in the session's warehouse,
+which the driver and all executors share as well, on every kind of master.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set up for local sessions that lack one."""
+    """The session's checkpoint folder; a new one in the warehouse where none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder; jobs write their tables there"
-            )
-        root = tempfile.mkdtemp(prefix="tagstar-")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"checkpoints-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root

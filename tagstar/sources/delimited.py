@@ -63,30 +63,52 @@ def delimited_line(columns: list[str], sep: str = "\t") -> Column:
     return F.concat_ws(sep, *[delimited_field(c) for c in columns])
 
 
+def _read_records(spark: SparkSession, path: str, sep: str, multi_line: bool) -> DataFrame:
+    """Text columns named by the header, and ``malformed``: the whole record where its fields don't match the header."""
+    reader = spark.read.options(**_READ).option("sep", sep).option("multiLine", str(multi_line).lower())
+    header = reader.csv(path).schema
+    # With columns pruned, the parser would not count the fields of a record.
+    whole = reader.option("columnPruning", "false").option("columnNameOfCorruptRecord", "malformed")
+    return whole.schema(header.add("malformed", "string")).csv(path)
+
+
+def _flat_rows(records: DataFrame, typed: bool) -> DataFrame:
+    text = [F.col(c).cast("string") for c in FLAT_COLUMNS]
+    flat = drop_header_rows(
+        records.select(*[F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(n) for c, n in zip(text, FLAT_COLUMNS)]),
+        one_scan=True,
+    )
+    return type_numbers(flat) if typed else flat
+
+
 def scan_delimited(
     spark: SparkSession, path: str, sep: str = "\t", multi_line: bool = False, typed: bool = True
 ) -> DataFrame:
-    """Read delimited catalogue files into the flat schema.
+    """Read well-formed delimited catalogue files into the flat schema.
 
     Columns are bound by header name, not position; every value is read as text
     (no inference pass), repeated header lines are dropped, and numbers are typed
     when their trimmed text is ASCII digits. ``multi_line`` allows quoted values
-    with line breaks, at the cost of reading each file in one task.
+    with line breaks, at the cost of reading each file in one task. A record with
+    more or fewer fields than the header fails the job; :func:`split_delimited`
+    sets such records aside.
     """
-    raw = (
-        spark.read.options(**_READ)
-        .option("sep", sep)
-        .option("inferSchema", "false")
-        .option("multiLine", str(multi_line).lower())
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    text = [F.col(c).cast("string") for c in FLAT_COLUMNS]
-    flat = drop_header_rows(
-        raw.select(*[F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(n) for c, n in zip(text, FLAT_COLUMNS)]),
-        one_scan=True,
-    )
-    return type_numbers(flat) if typed else flat
+    records = _read_records(spark, path, sep, multi_line)
+    refused = F.raise_error(F.concat(F.lit("wrong number of fields: "), F.col("malformed"))).cast("boolean")
+    return _flat_rows(records.where(F.when(F.col("malformed").isNull(), F.lit(True)).otherwise(refused)), typed)
+
+
+def split_delimited(
+    spark: SparkSession, path: str, sep: str = "\t", multi_line: bool = False, typed: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Rows as :func:`scan_delimited` reads them, and a quarantine of the records with a wrong number of fields.
+
+    The quarantine has one column, ``malformed``, with each whole record.
+    """
+    records = _read_records(spark, path, sep, multi_line)
+    rows = _flat_rows(records.where("malformed IS NULL"), typed)
+    # Spark does not read the malformed records alone, so the test names another column too.
+    return rows, records.where(f"concat(malformed, coalesce({FLAT_COLUMNS[0]}, '')) IS NOT NULL").select("malformed")
 
 
 # One field of a scrape line: quoted (inner quotes doubled), unquoted (not

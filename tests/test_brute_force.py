@@ -6,7 +6,9 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from tagstar.plans import catalog as C
 from tagstar.plans import cleanup as K
 from tagstar.plans import estimates as E
 from tagstar.plans import io as IO
@@ -226,3 +228,15 @@ def test_reports_share_one_source(spark, sf001, tmp_path):
     stacked = P.run_catalog_reports(spark, sf001, ["stats", "generate-json"], json_path=str(tmp_path / "j"))
     names = Counter(r.report for r in stacked.collect())
     assert names["stats"] == 1 and names["documents"] > 0
+
+
+def test_default_reports_hold_the_rows_of_their_jobs(spark, sf001):
+    rows = P.run_catalog_reports(spark, sf001).collect()
+    jobs = {
+        "stats": C.catalog_stats, "show": C.preview_tables, "validations": C.validate_catalog, "largest_albums": C.largest_albums,
+        "album_size_histogram": C.album_size_histogram, "album_listing": C.album_listing,
+    }
+    assert {row.report for row in rows} <= set(jobs)
+    for name, job in jobs.items():
+        want = Counter(row.j for row in job(spark, sf001).select(F.to_json(F.struct("*")).alias("j")).collect())
+        assert Counter(row.row_json for row in rows if row.report == name) == want, name

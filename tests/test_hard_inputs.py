@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagstar.functions.columns import digits_to_number
 from tagstar.operators.audio import duplicate_audio_content
-from tagstar.session import fresh_dir
+from tagstar.session import checkpoint_root, fresh_dir
 from tagstar.sources.audio import list_audio_files, stream_audio_files
-from tagstar.sources.delimited import parse_scrape_lines, scan_delimited
+from tagstar.sources.delimited import parse_scrape_lines, scan_delimited, split_delimited
 
 
 def plan(df) -> str:
@@ -44,6 +46,29 @@ def test_text_is_read_once_and_content_is_never_shuffled(spark):
     assert [row.paths for row in found.collect()] == [["a", "b"]] and "left_semi" not in plan(found).lower() and "Join" not in plan(found)
 
 
+def test_records_with_a_wrong_number_of_fields_are_never_lost(spark):
+    folder = fresh_dir(spark, "uneven")
+    os.makedirs(folder)
+    # Made-up records: a good one, one with a ninth field and one that lacks the last.
+    with open(f"{folder}/a.tsv", "w") as file:
+        file.write("album\tartist\tgenre\ttitle\ttrack\tyear\tlength\tfilename\n" + "a\t" * 7 + "f\n" + "b\t" * 8 + "g\n" + "c\t" * 6 + "h\n")
+    rows, quarantine = split_delimited(spark, folder)
+    assert [(row.album, row.filename) for row in rows.collect()] == [("a", "f")] and rows.select("filename").count() == 1
+    assert sorted(row.malformed for row in quarantine.collect()) == ["b\t" * 8 + "g", "c\t" * 6 + "h"] and quarantine.count() == 2
+    with pytest.raises(Exception, match="wrong number of fields"):
+        scan_delimited(spark, folder).select("filename").collect()
+
+
+def test_tables_go_to_the_warehouse_without_a_checkpoint_folder():
+    """On any master: the session below only holds settings."""
+    held = {"spark.sql.warehouse.dir": "store:/warehouse"}
+    conf = SimpleNamespace(get=lambda key, default=None: held.get(key, default), set=held.__setitem__)
+    used = []
+    context = SimpleNamespace(master="spark://host", getCheckpointDir=lambda: None, setCheckpointDir=used.append)
+    root = checkpoint_root(SimpleNamespace(conf=conf, sparkContext=context))
+    assert root.startswith("store:/warehouse/") and used == [root] and held["spark.checkpoint.dir"] == root
+
+
 def test_audio_folder_streams_each_file_once(spark):
     folder, out, state = (fresh_dir(spark, name) for name in ("roots", "landed", "state"))
     os.makedirs(folder)
