@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagstar.llm.common import map_rows
+from tagstar.llm.common import map_rows, small_batches
 
 #: Bytes of each of the four ids that a control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
@@ -52,13 +52,11 @@ def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 def _frequencies(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column(0):
-                if ids.is_valid and len(value := ids.as_buffer()):
-                    own = np.bincount(np.frombuffer(value, "<u4"))
-                    if len(own) > len(counts):
-                        own, counts = counts, own
-                    counts[: len(own)] += own
+        for batch in small_batches(batches, 500):  # a count has a place for every id, too many to fill for each document
+            own = np.bincount(np.frombuffer(b"".join(filter(None, batch.column(0).to_pylist())), "<u4"))
+            if len(own) > len(counts):
+                own, counts = counts, own
+            counts[: len(own)] += own
         seen = np.flatnonzero(counts)
         yield {"id": seen, "n": counts[seen]}
 
