@@ -41,8 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents and their places in sequences of 2,048 ids."""
-    return jobs.place_in_sequences(docs)
+    """The pieces of all documents, ids included, and their places in sequences of 2,048 ids."""
+    return jobs.pack_in_sequences(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

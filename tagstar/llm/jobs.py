@@ -35,16 +35,19 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Pack all documents into sequences of at most 2,048 ids and say where each piece lies."""
-    return place_in_sequences(_table(spark, root, "documents"))
+    """Pack all documents into sequences of at most 2,048 ids and say where each piece lies.
 
-
-def place_in_sequences(docs: DataFrame) -> DataFrame:
-    """doc_id, piece, start, length, CRC-32 of the ids, sequence_id and offset of every piece of ``docs``."""
-    packed = packing.pack_documents(encode_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=0), capacity=2048)
+    doc_id, piece, start, length, CRC-32 of the ids, sequence_id and offset of every piece.
+    """
+    packed = pack_in_sequences(_table(spark, root, "documents"))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def pack_in_sequences(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` with their ids and their places in sequences of at most 2,048 ids."""
+    return packing.pack_documents(encode_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=0), capacity=2048)
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document and name its group of near duplicates by the smallest doc_id."""
     found = simhash.near_duplicates(_table(spark, root, "documents"), shingle_words=3, max_bits=3)

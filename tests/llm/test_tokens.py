@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tagstar.llm import packing, pieces, token_files
 from tagstar.llm.common import stage
 from tagstar.llm.words import WordEncoder, encode_documents
@@ -64,6 +65,18 @@ def test_sequences_hold_every_id_once_without_gaps(documents, tokenizer_dir):
     assert packing.pack_documents(tokens.limit(0)).count() == 0
 
 
+def test_pipeline_ends_with_the_ids_of_every_text(spark, documents, tokenizer_dir):
+    rows = corpus_pipeline.pack_sequences(spark, documents.where("doc_id != 9"), "").orderBy("doc_id", "piece").collect()
+    ids: dict[int, bytes] = {}
+    for row in rows:
+        ids[row.doc_id] = ids.get(row.doc_id, b"") + bytes(row.ids)
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, FILES[1]))
+    for row in documents.where("doc_id != 9").collect():
+        *own, end = np.frombuffer(ids[row.doc_id], "<u4").tolist()
+        assert end == 0 and own == tokenizer.encode(row.text or "", add_special_tokens=False).ids
+    assert {"sequence_id", "offset"} <= set(rows[0].asDict())
+
+
 def test_sampled_pieces_decode_and_repeat(documents, tokenizer_dir):
     model = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     rows = pieces.decode_pieces(pieces.encode_pieces(documents, model), model).collect()
