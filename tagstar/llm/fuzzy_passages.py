@@ -8,13 +8,13 @@ are chained in order, with costs for gaps, through a Fenwick tree; then the word
 under each chain are aligned, and the stretches that are at least 80 % equal are
 the passages.
 
-Places are byte offsets in the UTF-8 text. Letters A to Z count as lower case.
+Gaps and compared regions are counted in words, so long words and scripts with few
+spaces are treated alike. Places in results are byte offsets in the UTF-8 text.
+Letters A to Z count as lower case.
 """
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,21 +28,28 @@ from tagstar.llm.exact_substrings import PLACE_BITS, least_places, longer_names,
 SEED_WORDS = 5
 #: One seed is chosen among so many neighbours; any equal run of SEED_WORDS + SPACING - 1 words has one in common.
 SPACING = 16
-#: Bytes around a chain that are aligned as well: more than the words between two seeds usually take.
-MARGIN = 300
-#: A chain ends where the next match lies further on than this in either text.
-MOST_GAP = 400
-GAP_COST = 0.1
+#: Words around a chain that are aligned as well: more than lie between two seeds.
+MARGIN = 60
+#: A chain ends where the next match lies more words further on than this in either text.
+MOST_GAP = 60
+#: What a match gains, and what each word between two matches costs in either text.
+MATCH_GAIN = 50.0
+GAP_COST = 0.5
 #: What a differing word costs against an equal one; stretches that gain are at least 80 % equal.
 DIFFERENCE = 4
 
 
+def word_edges(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text, given as bytes, begin and end."""
+    white = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], white, [True]]).view(np.int8)))
+    return edges[::2], edges[1::2]
+
+
 class WordNames:
     """64-bit names of a text's words, computed for all words at once."""
 
     def __init__(self) -> None:
-        self.white = np.zeros(256, bool)
-        self.white[[9, 10, 11, 12, 13, 32]] = True
         self.values = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
         self._grow(1 << 16)
 
@@ -51,35 +58,34 @@ class WordNames:
         self.powers = np.cumprod(np.full(size, base, np.uint64))
         self.inverse = np.cumprod(np.full(size, pow(base, -1, 1 << 64), np.uint64))
 
-    def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """(names, starts) of the words; a word's name is a polynomial in its bytes, moved to place zero."""
+    def __call__(self, text: bytes) -> np.ndarray:
+        """Names of the words: polynomials in their bytes, moved to place zero."""
         if len(text) > len(self.powers):
             self._grow(2 * len(text))
         raw = np.frombuffer(text.lower(), np.uint8)
-        edges = np.flatnonzero(np.diff(np.concatenate([[True], self.white[raw], [True]]).view(np.int8)))
-        starts, ends = edges[::2], edges[1::2]
+        starts, ends = word_edges(raw)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.values[raw] * self.powers[: len(raw)])])
         found = (sums[ends] - sums[starts]) * self.inverse[starts]
-        return found ^ (found >> np.uint64(32)), starts
+        return found ^ (found >> np.uint64(32))
 
 
 def seeds(text: bytes, words: WordNames) -> tuple[np.ndarray, np.ndarray]:
-    """(name, byte offset) of the seeds of a text."""
-    names, starts = words(text)
+    """(name, number of its first word) of the seeds of a text."""
+    names = words(text)
     if len(names) < SEED_WORDS:
-        return names[:0], starts[:0]
+        return names[:0], np.zeros(0, np.int64)
     grams = longer_names(names, SEED_WORDS)
     grams ^= grams >> np.uint64(32)
     span = min(SPACING, len(grams))
     most = 1 << PLACE_BITS
     places = np.unique(np.concatenate([least_places(grams[k : k + most], span) + k for k in range(0, len(grams) - span + 1, most - span + 1)]))
-    return grams[places], starts[places]
+    return grams[places], places
 
 
 def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
     """(first x, last x, first y, last y) of chains of two or more matches that ascend in both texts.
 
-    A match gains ten bytes' worth and pays for the distance from the one before.
+    A match gains MATCH_GAIN and pays for the distance from the one before.
     The cost is a sum over both texts, so the best predecessor is a prefix maximum
     over y, which a Fenwick tree keeps while x ascends.
     """
@@ -98,9 +104,9 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
         cost = GAP_COST * (xs[i] + ys[i])
         j = best[1]
         if j >= 0 and best[0] > cost and xs[i] - xs[j] <= MOST_GAP and ys[i] - ys[j] <= MOST_GAP:
-            score[i], before[i] = 50.0 + best[0] - cost, j
+            score[i], before[i] = MATCH_GAIN + best[0] - cost, j
         else:
-            score[i] = 50.0
+            score[i] = MATCH_GAIN
         entry, k = (score[i] + cost, i), rank
         while k <= size:
             if entry > tree[k]:
@@ -161,20 +167,14 @@ def passages(a: list[bytes], b: list[bytes]) -> Iterator[tuple[int, int, int, in
         yield start[0], end[0], start[1], end[1], end[2]
 
 
-def _split(text: bytes, cut_before: bool, cut_after: bool) -> tuple[list[bytes], list[int], list[int]]:
-    """Words, and where each begins and ends; without the outer words where the text was cut out of a longer one."""
-    found = [(m[0], m.start(), m.end()) for m in re.finditer(rb"[^ \t\n\x0b\x0c\r]+", text)]
-    found = found[cut_before : len(found) - cut_after]
-    return tuple(map(list, zip(*found, strict=True))) if found else ([], [], [])
-
-
-def compare(a: bytes, b: bytes, a_seed: int, b_seed: int, a_cut: tuple[bool, bool] = (False, False), b_cut: tuple[bool, bool] = (False, False)) -> Iterator[tuple[int, int, int, int, int]]:
+def compare(a: bytes, b: bytes, i: int, j: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(start in a, end in a, start in b, end in b, equal words) of the passages around and after two equal seeds.
 
-    ``a_cut`` and ``b_cut`` say whether a text was cut out of a longer one, before and after it.
+    The seeds begin with word ``i`` of ``a`` and word ``j`` of ``b``.
     """
-    (a, a_starts, a_ends), (b, b_starts, b_ends) = _split(a.lower(), *a_cut), _split(b.lower(), *b_cut)
-    i, j = bisect_left(a_starts, a_seed), bisect_left(b_starts, b_seed)
+    (a_starts, a_ends), (b_starts, b_ends) = ([edges.tolist() for edges in word_edges(np.frombuffer(text, np.uint8))] for text in (a, b))
+    a, b = a.lower(), b.lower()
+    a, b = [a[x:y] for x, y in zip(a_starts, a_ends, strict=True)], [b[x:y] for x, y in zip(b_starts, b_ends, strict=True)]
     for i0, i1, j0, j1, equal in passages(a[i:], b[j:]):
         i0, i1, j0, j1 = i0 + i, i1 + i, j0 + j, j1 + j
         if (i0, j0) == (i, j):
@@ -217,17 +217,35 @@ def _chain_table(matches: DataFrame) -> DataFrame:
     return map_rows(ordered.select("doc", "text_hash", "source", "source_hash", "start", "source_start"), run, schema)
 
 
+def _region_table(docs: DataFrame) -> DataFrame:
+    """The texts of ``regions`` (first word, end), and the byte offset ``at`` where each begins."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in small_batches(batches, 200):
+            out = {name: [] for name in ("doc", "text_hash", "first", "last", "at", "part")}
+            for doc, text_hash, text, regions in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                starts, ends = word_edges(np.frombuffer(text, np.uint8))
+                for region in regions:
+                    first, last = region["first"], region["last"]
+                    at = int(starts[first])
+                    part = text[at : int(ends[min(last, len(ends)) - 1])]
+                    for name, value in zip(out, (doc, text_hash, first, last, at, part), strict=True):
+                        out[name].append(value)
+            yield out
+
+    found = map_rows(docs.select("doc", "text_hash", "bytes", "regions"), run, "doc long, text_hash long, first long, last long, at long, part binary")
+    return found.select("doc", "text_hash", F.struct("first", "last").alias("region"), "at", "part")
+
+
 def _aligned_table(pairs: DataFrame, least_words: int) -> DataFrame:
     names = ("doc", "text_hash", "source", "start", "end", "source_start", "source_end", "n_equal")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in small_batches(batches, 2000):
             rows = [
-                (doc, text_hash, source, a_from + a0, a_from + a1, b_from + b0, b_from + b1, equal)
-                for doc, text_hash, source, a_from, b_from, a_to, b_to, a_seed, b_seed, a, b in zip(*(column.to_pylist() for column in batch.columns), strict=True)
-                for a0, a1, b0, b1, equal in compare(
-                    a, b, a_seed - a_from, b_seed - b_from, (a_from > 0, len(a) == a_to - a_from), (b_from > 0, len(b) == b_to - b_from)
-                )
+                (doc, text_hash, source, a_at + a0, a_at + a1, b_at + b0, b_at + b1, equal)
+                for doc, text_hash, source, a_at, b_at, a_seed, b_seed, a, b in zip(*(column.to_pylist() for column in batch.columns), strict=True)
+                for a0, a1, b0, b1, equal in compare(a, b, a_seed, b_seed)
                 if equal >= least_words
             ]
             yield dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)) if rows else {name: [] for name in names}
@@ -257,7 +275,7 @@ def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     # Written first, so that the join reads both sides from shuffles and Spark can split a frequent seed.
     matches = found.join(stage(firsts, "first_holders").hint("merge"), "seed").where("doc != source or text_hash != source_hash").drop("seed")
     chained = stage(_chain_table(matches), "chains")
-    region = lambda first, last: F.struct(F.greatest(F.col(first) - MARGIN, F.lit(0)).alias("first"), (F.col(last) + MARGIN).alias("last"))
+    region = lambda first, last: F.struct(F.greatest(F.col(first) - MARGIN, F.lit(0)).alias("first"), (F.col(last) + SEED_WORDS + MARGIN).alias("last"))
     chained = chained.select("doc", "text_hash", "source", "source_hash", "a0", "b0", region("a0", "a1").alias("a"), region("b0", "b1").alias("b"))
 
     # Texts are read once for both ends of every chain; a source's regions count once however many chains need them.
@@ -265,13 +283,12 @@ def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
         chained.select(F.col("source").alias("doc"), F.col("source_hash").alias("text_hash"), F.col("b").alias("region"))
     )
     wanted = regions.groupBy("doc", "text_hash").agg(F.collect_set("region").alias("regions"))
-    parts = docs.join(wanted.hint("merge"), ["doc", "text_hash"]).select("doc", "text_hash", "bytes", F.explode("regions").alias("region"))
-    text = F.substring("bytes", (F.col("region.first") + 1).cast("int"), (F.col("region.last") - F.col("region.first")).cast("int"))
-    parts = stage(parts.select("doc", "text_hash", "region", text.alias("part")), "regions")
-    own = parts.select("doc", "text_hash", F.col("region").alias("a"), F.col("part").alias("a_text"))
-    other = parts.select(F.col("doc").alias("source"), F.col("text_hash").alias("source_hash"), F.col("region").alias("b"), F.col("part").alias("b_text"))
+    parts = stage(_region_table(docs.join(wanted.hint("merge"), ["doc", "text_hash"])), "regions")
+    own = parts.select("doc", "text_hash", F.col("region").alias("a"), F.col("at").alias("a_at"), F.col("part").alias("a_text"))
+    other = parts.select(F.col("doc").alias("source"), F.col("text_hash").alias("source_hash"), F.col("region").alias("b"), F.col("at").alias("b_at"), F.col("part").alias("b_text"))
     pairs = chained.join(own.hint("merge"), ["doc", "text_hash", "a"]).join(other.hint("merge"), ["source", "source_hash", "b"])
-    pairs = pairs.select("doc", "text_hash", "source", F.col("a.first").alias("a_from"), F.col("b.first").alias("b_from"), F.col("a.last").alias("a_to"), F.col("b.last").alias("b_to"), "a0", "b0", "a_text", "b_text")
+    seed = lambda place, side: F.col(place) - F.col(f"{side}.first")
+    pairs = pairs.select("doc", "text_hash", "source", "a_at", "b_at", seed("a0", "a").alias("a_seed"), seed("b0", "b").alias("b_seed"), "a_text", "b_text")
     return _aligned_table(pairs, least_words).distinct()
 
 
