@@ -1,7 +1,8 @@
 """Passages that documents share, small edits included.
 
-Seeds are runs of five words, chosen by content (the least hash among neighbours),
-so that equal passages have equal seeds. Every seed is matched with its first
+Seeds are runs of five words, chosen by content, so that equal passages have equal
+seeds: every run with a low hash, which an edit elsewhere cannot change, and the one
+with the least hash where neighbours have none. Every seed is matched with its first
 holder in the corpus only, never with all of them, so a passage in a third of
 all documents gives one match a seed and document. The matches of two documents
 are chained in order, with costs for gaps, through a Fenwick tree; then the words
@@ -15,7 +16,9 @@ Letters A to Z count as lower case.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,10 @@ from tagstar.llm.common import map_rows, per_process, small_batches, stage, whol
 from tagstar.llm.exact_substrings import PLACE_BITS, least_places, longer_names, without_spans
 
 SEED_WORDS = 5
-#: One seed is chosen among so many neighbours; any equal run of SEED_WORDS + SPACING - 1 words has one in common.
+#: One seed at least is chosen among so many neighbours; any equal run of SEED_WORDS + SPACING - 1 words has one in common.
 SPACING = 16
+#: Runs with a hash below this, a quarter of all, are seeds whatever their neighbours are.
+LOW = np.uint64(1 << 62)
 #: Words around a chain that are aligned as well: more than lie between two seeds.
 MARGIN = 60
 #: A chain ends where the next match lies more words further on than this in either text.
@@ -35,9 +40,12 @@ MOST_GAP = 60
 #: What a match gains, and what each word between two matches costs in either text.
 MATCH_GAIN = 50.0
 GAP_COST = 0.5
-#: What a differing word costs against an equal one; stretches that gain are at least 80 % equal.
+#: What a differing word costs at most against an equal one; stretches that gain are then at least 80 % equal.
 DIFFERENCE = 4
 
+#: (first in a, end in a, first in b, end in b) of words that are equal in both.
+Block = tuple[int, int, int, int]
+
 
 def word_edges(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of a text, given as bytes, begin and end."""
@@ -78,7 +86,8 @@ def seeds(text: bytes, words: WordNames) -> tuple[np.ndarray, np.ndarray]:
     grams ^= grams >> np.uint64(32)
     span = min(SPACING, len(grams))
     most = 1 << PLACE_BITS
-    places = np.unique(np.concatenate([least_places(grams[k : k + most], span) + k for k in range(0, len(grams) - span + 1, most - span + 1)]))
+    least = [least_places(grams[k : k + most], span) + k for k in range(0, len(grams) - span + 1, most - span + 1)]
+    places = np.unique(np.concatenate([np.flatnonzero(grams < LOW), *least]))
     return grams[places], places
 
 
@@ -123,12 +132,16 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
     return found
 
 
-def aligned(a: list[bytes], b: list[bytes], look: int = 8) -> Iterator[tuple[int, int, int, int]]:
-    """(first in a, end in a, first in b, end in b) of stretches of equal words, in order.
+def aligned(a: list[bytes], b: list[bytes], look: int = 25) -> Iterator[Block]:
+    """Stretches of equal words, in order.
 
     After a difference the two go on at the nearest place where two words in a
-    row are equal again, at most ``look`` words further on in either.
+    row are equal again, at most ``look`` words further on in either. Single
+    words between two replaced ones count where they are equal.
     """
+    places: dict[tuple[bytes, bytes], list[int]] = {}
+    for k, pair in enumerate(pairwise(b)):
+        places.setdefault(pair, []).append(k)
     i = j = 0
     while i < len(a) and j < len(b):
         begin = i
@@ -136,35 +149,55 @@ def aligned(a: list[bytes], b: list[bytes], look: int = 8) -> Iterator[tuple[int
             i, j = i + 1, j + 1
         if i > begin:
             yield begin, i, j - (i - begin), j
-        if i >= len(a) or j >= len(b):
-            return
-        for step in range(1, 2 * look + 1):
-            skip = next((s for s in range(max(0, step - look), min(step, look) + 1) if a[i + s : i + s + 2] == b[j + step - s : j + step - s + 2] != []), None)
-            if skip is not None:
-                i, j = i + skip, j + step - skip
+        nearest, skip = 2 * look + 1, (look, look)
+        for step in range(min(look + 1, len(a) - i - 1)):
+            if step >= nearest:
                 break
-        else:
-            i, j = i + look, j + look
+            if own := places.get((a[i + step], a[i + step + 1])):
+                k = bisect_left(own, j)
+                if k < len(own) and own[k] - j <= look and step + own[k] - j < nearest:
+                    nearest, skip = step + own[k] - j, (step, own[k] - j)
+        for k in range(1, min(*skip, len(a) - i, len(b) - j)):
+            if a[i + k] == b[j + k]:
+                yield i + k, i + k + 1, j + k, j + k + 1
+        i, j = i + skip[0], j + skip[1]
 
 
-def passages(a: list[bytes], b: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
+def stretches(blocks: list[Block], difference: int) -> Iterator[list[Block]]:
+    """``blocks`` in stretches that gain most when a differing word costs ``difference``.
+
+    A stretch ends where it has lost all it gained, or 25 differing words' worth.
+    """
+    first = 0
+    while first < len(blocks):
+        gain = best = 0
+        end = first + 1
+        for k in range(first, len(blocks)):
+            a0, a1, b0, b1 = blocks[k]
+            if k > first:
+                gain -= difference * max(a0 - blocks[k - 1][1], b0 - blocks[k - 1][3])
+                if gain <= 0 or best - gain > 25 * difference:
+                    break
+            gain += a1 - a0
+            if gain >= best:
+                best, end = gain, k + 1
+        yield blocks[first:end]
+        first = end
+
+
+def passages(blocks: list[Block], cost: int = 1) -> Iterator[tuple[int, int, int, int, int]]:
     """(first in a, end in a, first in b, end in b, equal words) of stretches at least 80 % equal.
 
-    A stretch ends where it has lost more by differences than a short passage can gain.
+    Edits may lie densely near an end as long as the whole is equal enough. A
+    stretch that is not is parted anew, with a higher cost for differing words.
     """
-    gain = best = equal = 0
-    start, end, last = (0, 0), (0, 0, 0), (0, 0)
-    for a0, a1, b0, b1 in aligned(a, b):
-        gain -= DIFFERENCE * max(a0 - last[0], b0 - last[1])
-        if gain <= 0 or best - gain > 25 * DIFFERENCE:
-            if best:
-                yield start[0], end[0], start[1], end[1], end[2]
-            start, gain, best, equal = (a0, b0), 0, 0, 0
-        gain, equal, last = gain + a1 - a0, equal + a1 - a0, (a1, b1)
-        if gain > best:
-            best, end = gain, (a1, b1, equal)
-    if best:
-        yield start[0], end[0], start[1], end[1], end[2]
+    for part in stretches(blocks, cost):
+        (a0, _, b0, _), (_, a1, _, b1) = part[0], part[-1]
+        equal = sum(end - first for first, end, _, _ in part)
+        if 5 * equal >= 4 * max(a1 - a0, b1 - b0):
+            yield a0, a1, b0, b1, equal
+        elif cost < DIFFERENCE:
+            yield from passages(part, 2 * cost)
 
 
 def compare(a: bytes, b: bytes, i: int, j: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -175,12 +208,9 @@ def compare(a: bytes, b: bytes, i: int, j: int) -> Iterator[tuple[int, int, int,
     (a_starts, a_ends), (b_starts, b_ends) = ([edges.tolist() for edges in word_edges(np.frombuffer(text, np.uint8))] for text in (a, b))
     a, b = a.lower(), b.lower()
     a, b = [a[x:y] for x, y in zip(a_starts, a_ends, strict=True)], [b[x:y] for x, y in zip(b_starts, b_ends, strict=True)]
-    for i0, i1, j0, j1, equal in passages(a[i:], b[j:]):
-        i0, i1, j0, j1 = i0 + i, i1 + i, j0 + j, j1 + j
-        if (i0, j0) == (i, j):
-            before = next(passages(a[:i][::-1], b[:j][::-1]), None)
-            if before and before[0] == before[2] == 0:
-                i0, j0, equal = i - before[1], j - before[3], equal + before[4]
+    before = [(i - i1, i - i0, j - j1, j - j0) for i0, i1, j0, j1 in aligned(a[:i][::-1], b[:j][::-1])]
+    after = [(i + i0, i + i1, j + j0, j + j1) for i0, i1, j0, j1 in aligned(a[i:], b[j:])]
+    for i0, i1, j0, j1, equal in passages(before[::-1] + after):
         yield a_starts[i0], a_ends[i1 - 1], b_starts[j0], b_ends[j1 - 1], equal
 
 
