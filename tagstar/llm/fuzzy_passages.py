@@ -4,7 +4,9 @@ Seeds are runs of five words, chosen by content, so that equal passages have equ
 seeds: every run with a low hash, which an edit elsewhere cannot change, and the one
 with the least hash where neighbours have none. Every seed is matched with its first
 holder in the corpus only, never with all of them, so a passage in a third of
-all documents gives one match a seed and document. The matches of two documents
+all documents gives one match a seed and document. A passage made of frequent lines
+has seeds with different first holders; there, runs of neighbouring seeds are matched
+with their own first holders, which have the lines in the same order. The matches of two documents
 are chained in order, with costs for gaps, through a Fenwick tree; then the words
 under each chain are aligned, and the stretches that are at least 80 % equal are
 the passages.
@@ -33,6 +35,8 @@ SEED_WORDS = 5
 SPACING = 16
 #: Runs with a hash below this, a quarter of all, are seeds whatever their neighbours are.
 LOW = np.uint64(1 << 62)
+#: Seeds that begin within so many words of each other are matched as runs; the longest leaves room for the first seed of a short passage.
+RUN_WORDS = (12, 24, 40)
 #: Words around a chain that are aligned as well: more than lie between two seeds.
 MARGIN = 60
 #: A chain ends where the next match lies more words further on than this in either text.
@@ -226,6 +230,62 @@ def _seed_table(docs: DataFrame) -> DataFrame:
     return map_rows(docs.select("doc", "text_hash", "bytes"), run, "seed long, doc long, text_hash long, start int")
 
 
+def seed_runs(group: np.ndarray, seed: np.ndarray, start: np.ndarray, source: np.ndarray, source_start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(name, place of the first seed, place of the last) of runs of seeds whose first holders differ.
+
+    Seeds are ordered by ``group`` (the text) and ``start``, each with a number
+    for its first holder and its place there. At most one run a length of
+    RUN_WORDS begins at a seed. A run that one text holds as a whole needs no
+    name: its seeds lead there already.
+    """
+    mixed = seed.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
+    parted = np.cumsum(np.concatenate([[False], (source[1:] != source[:-1]) | (np.diff(source_start) != np.diff(start))]))
+    places = group * (1 << 32) + start
+    firsts = before = np.arange(len(seed))
+    found = []
+    for words in RUN_WORDS:
+        lasts = np.searchsorted(places, places + words, "right") - 1
+        own = np.flatnonzero((lasts > before) & (parted[lasts] > parted[firsts]))
+        found.append((sums[lasts[own] + 1] - sums[own], own, lasts[own]))
+        before = lasts
+    return tuple(np.concatenate(columns) for columns in zip(*found, strict=True))
+
+
+def _run_table(linked: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for columns in whole_groups(batches):
+            doc, text_hash, start = columns[:3]
+            new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (text_hash[1:] != text_hash[:-1])])
+            once = new | np.concatenate([[True], start[1:] != start[:-1]])
+            doc, text_hash, start, seed, source, source_hash, source_start = (column[once] for column in columns)
+            names, firsts, lasts = seed_runs(np.cumsum(new)[once], seed, start.astype(np.int64), source ^ source_hash, source_start.astype(np.int64))
+            yield {"run": names.view(np.int64), "doc": doc[firsts], "text_hash": text_hash[firsts], "start": start[firsts], "last": start[lasts]}
+
+    ordered = linked.repartition("doc", "text_hash").sortWithinPartitions("doc", "text_hash", "start")
+    columns = ("doc", "text_hash", "start", "seed", "source", "source_hash", "source_start")
+    return map_rows(ordered.select(*columns), run, "run long, doc long, text_hash long, start int, last int")
+
+
+def _with_first_holder(found: DataFrame, key: str, places: list[str], name: str) -> DataFrame:
+    """Rows of ``found`` whose ``key`` occurs again, with the first holder's source, source_hash and ``places``."""
+    firsts = found.groupBy(key).agg(F.min(F.struct("doc", "text_hash", *places)).alias("x"), F.count("*").alias("n")).where("n > 1")
+    firsts = firsts.select(key, F.col("x.doc").alias("source"), F.col("x.text_hash").alias("source_hash"), *(F.col(f"x.{place}").alias(f"source_{place}") for place in places))
+    # Written first, so that the join reads both sides from shuffles and Spark can split a frequent key.
+    return found.join(stage(firsts, name).hint("merge"), key)
+
+
+def _match_table(found: DataFrame) -> DataFrame:
+    """Places of seeds, each with the same seed's place in another text: its first holder, or that of a run around it."""
+    linked = stage(_with_first_holder(found, "seed", ["start"], "first_holders"), "linked_seeds")
+    runs = _with_first_holder(stage(_run_table(linked), "seed_runs"), "run", ["start", "last"], "first_run_holders")
+    ends = F.explode(F.array(F.struct("start", "source_start"), F.struct(F.col("last").alias("start"), F.col("source_last").alias("source_start"))))
+    names = ("doc", "text_hash", "source", "source_hash")
+    both = linked.select(*names, "start", "source_start").unionByName(runs.select(*names, ends.alias("end")).select(*names, "end.*"))
+    return both.where("doc != source or text_hash != source_hash")
+
+
 def _chain_table(matches: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for columns in whole_groups(batches):
@@ -300,11 +360,7 @@ def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """
     docs = docs.select(*_key_columns())
     found = stage(_seed_table(docs), "seeds")
-    firsts = found.groupBy("seed").agg(F.min(F.struct("doc", "text_hash", "start")).alias("x"), F.count("*").alias("n")).where("n > 1")
-    firsts = firsts.select("seed", F.col("x.doc").alias("source"), F.col("x.text_hash").alias("source_hash"), F.col("x.start").alias("source_start"))
-    # Written first, so that the join reads both sides from shuffles and Spark can split a frequent seed.
-    matches = found.join(stage(firsts, "first_holders").hint("merge"), "seed").where("doc != source or text_hash != source_hash").drop("seed")
-    chained = stage(_chain_table(matches), "chains")
+    chained = stage(_chain_table(_match_table(found)), "chains")
     region = lambda first, last: F.struct(F.greatest(F.col(first) - MARGIN, F.lit(0)).alias("first"), (F.col(last) + SEED_WORDS + MARGIN).alias("last"))
     chained = chained.select("doc", "text_hash", "source", "source_hash", "a0", "b0", region("a0", "a1").alias("a"), region("b0", "b1").alias("b"))
 
