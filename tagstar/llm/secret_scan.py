@@ -12,7 +12,8 @@ they are ordinary written strings (words, names, counters) in their encoding:
 The p-values are combined, and a token is reported when it stays below the limit
 of a Benjamini-Hochberg procedure within its encoding and class of length, so
 short tokens need stronger evidence than long ones do, and the share of false
-reports is held at ``false_share``. Everything runs as built-in functions.
+reports is held at ``false_share``. Tokens without a digit, mostly ordinary names,
+are ranked apart, so they do not raise the evidence that others need. Everything runs as built-in functions.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: A long token with a digit in it. Possessive, so that no text makes it backtrack.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}"
+#: A long token. Possessive, so that no text makes it backtrack.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 
 #: Encoding: its pattern, alphabet, and the share of equal pairs in written strings of it.
 ENCODINGS = {
@@ -68,6 +69,19 @@ def _spans(text: Column, pattern: str, kind: str, worth: Callable[[Column], Colu
     return F.when(text.rlike(pattern), _with(parts, placed)).otherwise(F.expr(f"cast(array() as {SPAN})"))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of ``spans``, so that all other places stay."""
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+
+    def step(a: Column, x: Column) -> Column:
+        gap = F.substring(text, a["at"] + 1, F.greatest(x["start"] - a["at"], F.lit(0)))
+        blank = F.repeat(F.lit(" "), F.greatest(x["end"] - F.greatest(a["at"], x["start"]), F.lit(0)))
+        return F.struct(F.concat(a["out"], gap, blank).alias("out"), F.greatest(a["at"], x["end"]).alias("at"))
+
+    rest = lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+
+
 def _tail(z: Column) -> Column:
     """Upper tail of the standard normal distribution, within a few percent of its value."""
     upper = 0.5 * F.exp(-0.717 * F.abs(z) - 0.416 * z * z)
@@ -102,7 +116,7 @@ def written_p(token: Column) -> Column:
         def combined(found: Column) -> Column:
             half = -F.log(F.greatest(found["uniform"], F.lit(1e-300))) - F.log(F.greatest(runs, F.lit(1e-300)))
             p = F.when(found["serial"] > 3.3, 1.0).otherwise(F.exp(-half) * (1 + half))
-            return F.struct(F.lit(name).alias("encoding"), p.alias("p"))
+            return F.struct(F.when(token.rlike("[0-9]"), name).otherwise(f"{name} without digits").alias("encoding"), p.alias("p"))
 
         return _with(_with(values, tests), combined)
 
@@ -144,9 +158,10 @@ def find_secrets(docs: DataFrame, keep: list[str], false_share: float = 0.001) -
     text = F.coalesce("text", F.lit(""))
     value = lambda found: F.length(F.regexp_extract(found, ASSIGN, 2)) >= 6
     base = F.array_sort(F.concat(_spans(text, ASSIGN, "assign", value), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")))
-    spans = docs.select(*(F.col(name).alias(f"_{k}") for k, name in enumerate(keep)), text.alias("_text"), base.alias("_base"), _spans(text, CANDIDATE, "random").alias("_long"))
-    free = F.filter("_long", lambda x: ~F.exists("_base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-    tested = F.transform(free, lambda x: F.struct(x.alias("span"), written_p(F.substring("_text", x["start"] + 1, x["end"] - x["start"])).alias("test")))
+    known = docs.select(*(F.col(name).alias(f"_{k}") for k, name in enumerate(keep)), text.alias("_text"), base.alias("_base"))
+    # What a token holds before and after a known shape is tested on its own.
+    spans = known.withColumn("_rest", _blanked(F.col("_text"), F.col("_base"))).withColumn("_long", _spans(F.col("_rest"), CANDIDATE, "random"))
+    tested = F.transform("_long", lambda x: F.struct(x.alias("span"), written_p(F.substring("_text", x["start"] + 1, x["end"] - x["start"])).alias("test")))
     kept = [f"_{k}" for k in range(len(keep))]
     found = stage(spans.select(*kept, "_base", tested.alias("_tested")), "secret_candidates")
 
