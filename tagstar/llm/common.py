@@ -9,7 +9,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tagstar.session import fresh_dir
 
@@ -74,3 +75,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]
             held = [column[cut:] for column in columns]
     if held:
         yield held
+
+
+def finite(vector: str) -> Column:
+    """Whether an array of numbers has a component, and none that is NULL, NaN or infinite."""
+    return (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstar.llm import exact_substrings, fuzzy_passages, neighbours, packing, pieces, quality, secret_scan, simhash, token_files
+from tagstar.llm import exact_substrings, fuzzy_passages, mixing, neighbours, packing, pieces, quality, secret_scan, simhash, token_files, vector_codes
 from tagstar.llm.common import stage
 from tagstar.llm.words import encode_documents
 from tagstar.session import fresh_dir
@@ -100,3 +101,28 @@ def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     given = keyed.select("doc_id", F.xxhash64("text").alias("given"))
     same = (F.col("given") == F.col("back")).alias("lossless")
     return back.join(given.hint("merge"), "doc_id").select("doc_id", F.expr("cast(size div 4 as long)").alias("n_pieces"), "ids_crc32", same)
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """Code every vector in eight bytes, with the error of each vector and of all that share its label.
+
+    vec_id, code (hex), error, label_error and the SHA-256 of the codebooks' components.
+    """
+    coded, books = vector_codes.encode_vectors(_table(spark, root, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    totals = stage(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label_errors")
+    joined = coded.join(totals, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents with their sources weighted 1, 2 and 3 in turn, and say how much of each is taken.
+
+    doc_id, size (words), source_size, the target of the document's source, and taken,
+    the words that the mix reads of the document, repeats counted.
+    """
+    counted = mixing.count_words(_table(spark, root, "documents"))
+    sources = stage(mixing.with_targets(mixing.cycle_weights(mixing.source_sizes(counted), (1, 2, 3)), most_repeats=3), "source_targets")
+    read = mixing.mix(counted, sources).groupBy("row").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
+    found = counted.join(read, "row", "left").join(sources, "source_key")
+    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
