@@ -42,6 +42,9 @@ ENCODINGS = {
 #: How often neighbouring characters of a written string differ in their class.
 WRITTEN_CHANGES = 0.15
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+#: Texts are read in pieces of about 16,000 characters, so that the work grows with the text and not with its square.
+#: A piece ends before a character that no match holds, or before a single space that isn't part of an assignment.
+PIECE = r"""(?s).{16000}.*?(?:(?=[^A-Za-z0-9+/_.=:"'\x20-])|(?<=[^\x20:="'])(?=\x20[^\x20:="']))|.+"""
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -82,6 +85,21 @@ def _blanked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
 
 
+def _pieces(text: Column) -> Column:
+    """Array of (text, at): the pieces of a text in order, and where each begins."""
+
+    def placed(pieces: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("all"))
+        step = lambda a, x: F.struct((a["at"] + F.length(x)).alias("at"), F.concat(a["all"], F.array(a["at"])).alias("all"))
+        return F.arrays_zip(pieces.alias("text"), F.aggregate(pieces, start, step, lambda a: a["all"]).alias("at"))
+
+    return _with(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), placed)
+
+
+def _moved(span: Column, by: Column) -> Column:
+    return F.struct((span["start"] + by).alias("start"), span["kind"].alias("kind"), (span["end"] + by).alias("end"))
+
+
 def _tail(z: Column) -> Column:
     """Upper tail of the standard normal distribution, within a few percent of its value."""
     upper = 0.5 * F.exp(-0.717 * F.abs(z) - 0.416 * z * z)
@@ -155,15 +173,20 @@ def find_secrets(docs: DataFrame, keep: list[str], false_share: float = 0.001) -
     and ``spans`` also the random strings outside them. A NULL or empty text has
     none; columns besides ``text`` are only carried.
     """
-    text = F.coalesce("text", F.lit(""))
     value = lambda found: F.length(F.regexp_extract(found, ASSIGN, 2)) >= 6
-    base = F.array_sort(F.concat(_spans(text, ASSIGN, "assign", value), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")))
-    known = docs.select(*(F.col(name).alias(f"_{k}") for k, name in enumerate(keep)), text.alias("_text"), base.alias("_base"))
-    # What a token holds before and after a known shape is tested on its own.
-    spans = known.withColumn("_rest", _blanked(F.col("_text"), F.col("_base"))).withColumn("_long", _spans(F.col("_rest"), CANDIDATE, "random"))
-    tested = F.transform("_long", lambda x: F.struct(x.alias("span"), written_p(F.substring("_text", x["start"] + 1, x["end"] - x["start"])).alias("test")))
-    kept = [f"_{k}" for k in range(len(keep))]
-    found = stage(spans.select(*kept, "_base", tested.alias("_tested")), "secret_candidates")
+
+    def scanned(piece: Column) -> Column:
+        text, at = piece["text"], piece["at"]
+        base = F.array_sort(F.concat(_spans(text, ASSIGN, "assign", value), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")))
+        test = lambda x: F.struct(_moved(x, at).alias("span"), written_p(F.substring(text, x["start"] + 1, x["end"] - x["start"])).alias("test"))
+        # What a token holds before and after a known shape is tested on its own.
+        tested = lambda known: F.transform(_spans(_blanked(text, known), CANDIDATE, "random"), test)
+        return _with(base, lambda known: F.struct(F.transform(known, lambda x: _moved(x, at)).alias("base"), tested(known).alias("tested")))
+
+    kept = [F.col(name).alias(f"_{k}") for k, name in enumerate(keep)]
+    found = docs.select(*kept, F.transform(_pieces(F.coalesce("text", F.lit(""))), scanned).alias("_found"))
+    found = found.select(*(f"_{k}" for k in range(len(keep))), F.flatten("_found.base").alias("_base"), F.flatten("_found.tested").alias("_tested"))
+    found = stage(found, "secret_candidates")
 
     each = found.select(F.explode("_tested").alias("x")).select("x.span", "x.test.*")
     limits = _limits(each.select("encoding", _length_class(F.col("span.end") - F.col("span.start")).alias("length_class"), _bin(F.col("p")).alias("bin")), false_share)
@@ -178,15 +201,20 @@ def find_secrets(docs: DataFrame, keep: list[str], false_share: float = 0.001) -
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every span, overlapping ones as one, replaced by ``mark``; other text stays as it is."""
+    """``text`` with every span that :func:`find_secrets` found, overlapping ones as one, replaced by ``mark``; other text stays as it is."""
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
-    def step(a: Column, x: Column) -> Column:
-        gap = F.concat(F.substring(text, a["at"] + 1, x["start"] - a["at"]), F.lit(mark))
-        return F.struct(F.concat(a["out"], F.when(x["start"] >= a["at"], gap).otherwise("")).alias("out"), F.greatest(a["at"], x["end"]).alias("at"))
+    def redacted(piece: Column) -> Column:
+        part, begin = piece["text"], piece["at"]
+        own = F.transform(F.filter(spans, lambda x: (x["start"] >= begin) & (x["start"] < begin + F.length(part))), lambda x: _moved(x, -begin))
 
-    rest = lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+        def step(a: Column, x: Column) -> Column:
+            gap = F.concat(F.substring(part, a["at"] + 1, x["start"] - a["at"]), F.lit(mark))
+            return F.struct(F.concat(a["out"], F.when(x["start"] >= a["at"], gap).otherwise("")).alias("out"), F.greatest(a["at"], x["end"]).alias("at"))
+
+        return F.aggregate(own, start, step, lambda a: F.concat(a["out"], F.substring(part, a["at"] + 1, F.length(part))))
+
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(_pieces(text), redacted), "")).otherwise(text)
 
 
 def span_list(spans: Column) -> Column:
