@@ -5,26 +5,46 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstar.session import fresh_dir
+from tagstar.session import drop_own_table, fresh_dir
 
 
 def per_process(key: tuple, make: Callable[[], Any]) -> Any:
-    """One object per Python worker, kept across tasks.
+    """One object per Python worker, kept across tasks until another is asked for.
 
     Functions shipped to executors by value get fresh module globals in every
-    task, so the object lives in a module of its own that the worker keeps.
+    task, so the object lives in a module of its own that the worker keeps. Only
+    the latest one is kept: workers outlive their jobs, and what an earlier job
+    remembered would take the memory of the next.
     """
     store = sys.modules.setdefault("tagstar_worker_objects", types.ModuleType("tagstar_worker_objects"))
-    if key not in store.__dict__:
-        store.__dict__[key] = make()
-    return store.__dict__[key]
+    if getattr(store, "key", None) != key:
+        store.key = store.value = None
+        store.value = make()
+        store.key = key
+    return store.value
+
+
+#: Tables written inside each open :func:`passing_tables`.
+_passing: list[list[str]] = []
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stage` writes inside, once the work that reads them is done."""
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for path in _passing.pop():
+            drop_own_table(spark, path)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -33,6 +53,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     Later steps read the table, so work lost with an executor resumes from it.
     """
     path = fresh_dir(df.sparkSession, name)
+    if _passing:
+        _passing[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -18,7 +18,6 @@ Letters A to Z count as lower case.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -27,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstar.llm.common import map_rows, per_process, small_batches, stage, whole_groups
+from tagstar.llm.common import map_rows, passing_tables, per_process, small_batches, stage, whole_groups
 from tagstar.llm.exact_substrings import PLACE_BITS, least_places, longer_names, without_spans
+from tagstar.session import materialize
 
 SEED_WORDS = 5
 #: One seed at least is chosen among so many neighbours; any equal run of SEED_WORDS + SPACING - 1 words has one in common.
@@ -143,24 +143,25 @@ def aligned(a: list[bytes], b: list[bytes], look: int = 25) -> Iterator[Block]:
     row are equal again, at most ``look`` words further on in either. Single
     words between two replaced ones count where they are equal.
     """
-    places: dict[tuple[bytes, bytes], list[int]] = {}
-    for k, pair in enumerate(pairwise(b)):
-        places.setdefault(pair, []).append(k)
+    a_pairs, b_pairs = list(pairwise(a)), list(pairwise(b))
     i = j = 0
     while i < len(a) and j < len(b):
         begin = i
+        while a[i : i + 16] == b[j : j + 16] and i + 16 <= len(a) and j + 16 <= len(b):
+            i, j = i + 16, j + 16
         while i < len(a) and j < len(b) and a[i] == b[j]:
             i, j = i + 1, j + 1
         if i > begin:
             yield begin, i, j - (i - begin), j
         nearest, skip = 2 * look + 1, (look, look)
-        for step in range(min(look + 1, len(a) - i - 1)):
-            if step >= nearest:
-                break
-            if own := places.get((a[i + step], a[i + step + 1])):
-                k = bisect_left(own, j)
-                if k < len(own) and own[k] - j <= look and step + own[k] - j < nearest:
-                    nearest, skip = step + own[k] - j, (step, own[k] - j)
+        ahead = b_pairs[j : j + look + 1]
+        own = a_pairs[i : i + look + 1]
+        if not set(ahead).isdisjoint(own):
+            for step, pair in enumerate(own):
+                if step >= nearest:
+                    break
+                if pair in ahead and step + ahead.index(pair) < nearest:
+                    nearest, skip = step + ahead.index(pair), (step, ahead.index(pair))
         for k in range(1, min(*skip, len(a) - i, len(b) - j)):
             if a[i + k] == b[j + k]:
                 yield i + k, i + k + 1, j + k, j + k + 1
@@ -204,18 +205,19 @@ def passages(blocks: list[Block], cost: int = 1) -> Iterator[tuple[int, int, int
             yield from passages(part, 2 * cost)
 
 
-def compare(a: bytes, b: bytes, i: int, j: int) -> Iterator[tuple[int, int, int, int, int]]:
+def compare(a: bytes, b: bytes, i: int, j: int, least_words: int = 1) -> Iterator[tuple[int, int, int, int, int]]:
     """(start in a, end in a, start in b, end in b, equal words) of the passages around and after two equal seeds.
 
-    The seeds begin with word ``i`` of ``a`` and word ``j`` of ``b``.
+    Passages have ``least_words`` equal words or more. The seeds begin with word ``i`` of ``a`` and word ``j`` of ``b``.
     """
-    (a_starts, a_ends), (b_starts, b_ends) = ([edges.tolist() for edges in word_edges(np.frombuffer(text, np.uint8))] for text in (a, b))
-    a, b = a.lower(), b.lower()
-    a, b = [a[x:y] for x, y in zip(a_starts, a_ends, strict=True)], [b[x:y] for x, y in zip(b_starts, b_ends, strict=True)]
-    before = [(i - i1, i - i0, j - j1, j - j0) for i0, i1, j0, j1 in aligned(a[:i][::-1], b[:j][::-1])]
-    after = [(i + i0, i + i1, j + j0, j + j1) for i0, i1, j0, j1 in aligned(a[i:], b[j:])]
-    for i0, i1, j0, j1, equal in passages(before[::-1] + after):
-        yield a_starts[i0], a_ends[i1 - 1], b_starts[j0], b_ends[j1 - 1], equal
+    a_words, b_words = a.lower().split(), b.lower().split()
+    before = [(i - i1, i - i0, j - j1, j - j0) for i0, i1, j0, j1 in aligned(a_words[:i][::-1], b_words[:j][::-1])]
+    after = [(i + i0, i + i1, j + j0, j + j1) for i0, i1, j0, j1 in aligned(a_words[i:], b_words[j:])]
+    found = [passage for passage in passages(before[::-1] + after) if passage[4] >= least_words]
+    if found:
+        (a_starts, a_ends), (b_starts, b_ends) = (word_edges(np.frombuffer(text, np.uint8)) for text in (a, b))
+        for i0, i1, j0, j1, equal in found:
+            yield int(a_starts[i0]), int(a_ends[i1 - 1]), int(b_starts[j0]), int(b_ends[j1 - 1]), equal
 
 
 def _seed_table(docs: DataFrame) -> DataFrame:
@@ -335,8 +337,7 @@ def _aligned_table(pairs: DataFrame, least_words: int) -> DataFrame:
             rows = [
                 (doc, text_hash, source, a_at + a0, a_at + a1, b_at + b0, b_at + b1, equal)
                 for doc, text_hash, source, a_at, b_at, a_seed, b_seed, a, b in zip(*(column.to_pylist() for column in batch.columns), strict=True)
-                for a0, a1, b0, b1, equal in compare(a, b, a_seed, b_seed)
-                if equal >= least_words
+                for a0, a1, b0, b1, equal in compare(a, b, a_seed, b_seed, least_words)
             ]
             yield dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)) if rows else {name: [] for name in names}
 
@@ -358,7 +359,11 @@ def shared_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     passage is only named as a source. NULL and empty texts have none, repeated
     rows count once, and other columns are not read.
     """
-    docs = docs.select(*_key_columns())
+    with passing_tables(docs.sparkSession):
+        return materialize(_passages(docs.select(*_key_columns()), least_words), "shared_passages")
+
+
+def _passages(docs: DataFrame, least_words: int) -> DataFrame:
     found = stage(_seed_table(docs), "seeds")
     chained = stage(_chain_table(_match_table(found)), "chains")
     region = lambda first, last: F.struct(F.greatest(F.col(first) - MARGIN, F.lit(0)).alias("first"), (F.col(last) + SEED_WORDS + MARGIN).alias("last"))
