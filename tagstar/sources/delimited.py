@@ -7,11 +7,12 @@ empty field for NULL and ``""`` for empty text, white space kept as is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstar.functions.columns import digits_to_number
 from tagstar.schema import FLAT_COLUMNS, INT_COLUMNS
+from tagstar.session import materialize
 from tagstar.sources.catalog import drop_header_rows, type_numbers
 
 HEADER_LINE = "\t".join(FLAT_COLUMNS)
@@ -63,13 +64,57 @@ def delimited_line(columns: list[str], sep: str = "\t") -> Column:
     return F.concat_ws(sep, *[delimited_field(c) for c in columns])
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """(file, record) of every record of delimited files, where quoted fields may hold line breaks.
+
+    Spark deals a large file to many tasks by byte ranges, each with the lines that
+    begin there. A line break ends a record when the quotes before it are even in
+    number, so the quotes of each range are counted first, and their running sum over
+    the ranges tells every range whether it begins inside a field. Lines of one record
+    are then joined, also across ranges. Blank lines between records are left out. A
+    quote that is never closed makes one record of all that follows in its file.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("line"), "value", odd.alias("odd"),
+    )
+    within = Window.partitionBy("file", "part").orderBy("line")
+    lines = lines.withColumn("inside", F.sum("odd").over(within) - F.col("odd"))
+    # Records begun so far, if the range begins between records and if it begins inside a field.
+    counts = {name: F.count_if(F.col("inside") % 2 == parity).over(within) for parity, name in enumerate(("outer", "inner"))}
+    # Written once, so that all later steps see the same ranges.
+    lines = materialize(lines.withColumns(counts), "delimited_lines")
+
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = lines.groupBy("file", "part").agg(F.sum("odd").alias("odd"), F.max("outer").alias("outer"), F.max("inner").alias("inner"))
+    ranges = ranges.withColumn("before", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
+    begun = F.when(F.col("before") == 0, F.col("outer")).otherwise(F.col("inner"))
+    last = F.max(F.when(begun > 0, F.struct("part", begun.alias("number")))).over(earlier)
+    marked = lines.join(ranges.select("file", "part", "before", last.alias("open")), ["file", "part"])
+
+    alone = ((F.col("inside") + F.col("before")) % 2 == 0) & (F.col("odd") == 0)
+    whole = marked.where(alone & (F.col("value") != F.lit(""))).select("file", F.col("value").alias("record"))
+    own = F.when(begun > 0, F.struct("part", begun.alias("number"))).otherwise(F.col("open"))
+    pieces = F.sort_array(F.collect_list(F.struct("part", "line", "value")))
+    joined = marked.where(~alone).groupBy("file", own.alias("key")).agg(F.array_join(F.transform(pieces, lambda x: x["value"]), "\n").alias("record"))
+    return whole.unionByName(joined.select("file", "record"))
+
+
 def _read_records(spark: SparkSession, path: str, sep: str, multi_line: bool) -> DataFrame:
     """Text columns named by the header, and ``malformed``: the whole record where its fields don't match the header."""
     reader = spark.read.options(**_READ).option("sep", sep).option("multiLine", str(multi_line).lower())
     header = reader.csv(path).schema
+    schema = header.add("malformed", "string")
+    if multi_line:
+        options = {**_READ, "sep": sep, "columnNameOfCorruptRecord": "malformed"}
+        columns = ", ".join(f"`{name}` string" for name in schema.names)
+        # As a generator, so that a record is parsed once, with all of its fields, whatever is selected.
+        return read_records(spark, path).select(F.inline(F.array(F.from_csv("record", columns, options))))
     # With columns pruned, the parser would not count the fields of a record.
     whole = reader.option("columnPruning", "false").option("columnNameOfCorruptRecord", "malformed")
-    return whole.schema(header.add("malformed", "string")).csv(path)
+    return whole.schema(schema).csv(path)
 
 
 def _flat_rows(records: DataFrame, typed: bool) -> DataFrame:
@@ -89,7 +134,7 @@ def scan_delimited(
     Columns are bound by header name, not position; every value is read as text
     (no inference pass), repeated header lines are dropped, and numbers are typed
     when their trimmed text is ASCII digits. ``multi_line`` allows quoted values
-    with line breaks, at the cost of reading each file in one task. A record with
+    with line breaks; large files are still read by many tasks (see :func:`read_records`). A record with
     more or fewer fields than the header fails the job; :func:`split_delimited`
     sets such records aside.
     """

@@ -160,3 +160,22 @@ def test_line_expression_matches_written_files(spark):
         text = fh.read()
     formed = [r.line for r in df.select(delimited_line(FLAT_COLUMNS).alias("line")).collect()]
     assert text == HEADER_LINE + "\n" + "".join(line + "\n" for line in formed)
+
+
+@pytest.mark.parametrize("part_bytes", [64, 700, 1 << 20])
+def test_large_file_with_line_breaks_is_read_in_parts(spark, part_bytes):
+    """Made-up records with line breaks, quotes and long fields: the same rows wherever the file is divided."""
+    titles = ["plain", "two\nlines", 'a "quoted"\nword', "\n", '"\n"', "long\n" * 60, "tab\tand\n\nblank line", None]
+    rows = [(f"album{k}", "Ash", None, titles[k % 8], k, 1999, k * 1000, f"/m/{k}.mp3") for k in range(200)]
+    path = fresh_dir(spark, "large_tsv")
+    write_delimited(spark.createDataFrame(rows, FLAT_SCHEMA), path, num_files=1)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+    spark.conf.set("spark.sql.files.openCostInBytes", 0)
+    try:
+        parts = spark.read.text(path).rdd.getNumPartitions()
+        found = scan_delimited(spark, path, multi_line=True)
+        assert same_multiset(spark_rows(found), rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert parts > 10 or part_bytes > 64
