@@ -55,3 +55,29 @@ def approx_distinct_files_by_month(events: DataFrame, lg_k: int = HLL_LG_K) -> D
         F.count(F.lit(1)).alias("rows"),
         approx_distinct(F.col("filename"), lg_k).alias("files"),
     )
+
+
+def daily_scan_summaries(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One row per UTC day: exact rows, and a sketch of the filenames scanned that day.
+
+    Days are complete on their own, so new ones can be appended to a table of them.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("scanned_at") / 86_400_000_000).cast("int"))
+    return events.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg("filename", lg_k).alias("files_sketch"))
+
+
+def files_scanned_between(summaries: DataFrame, first: str, last: str) -> DataFrame:
+    """One row: the estimated distinct files scanned from day ``first`` to ``last``, from daily summaries alone."""
+    days = summaries.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return days.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("files_sketch")), F.lit(0)).cast("double").alias("files"))
+
+
+def rolling_scan_coverage(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """Per day with scans: its rows, and the estimated distinct files of the ``days`` calendar days up to it.
+
+    Every summary goes to the days that it counts for, and sketches merge before the
+    shuffle, so the work depends on the number of days and not on that of scans.
+    """
+    until = F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1)))
+    merged = summaries.select(until.alias("day"), "files_sketch").groupBy("day").agg(F.hll_union_agg("files_sketch").alias("merged"))
+    return summaries.select("day", "rows").join(merged, "day").select("day", "rows", F.hll_sketch_estimate("merged").cast("double").alias("files"))
