@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tagstar.operators import history as H
 from tagstar.session import fresh_dir
 from tagstar.sources.catalog import drop_header_rows, read_table
-from tagstar.streaming.versions import append_delta, read_merged
 
 # Moment at which catalog_as_of reconstructs the catalogue by default.
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -56,12 +55,12 @@ def merge_rescans(spark: SparkSession, root: str, table_dir: str | None = None)
 
     The table keeps the deciding event per file, deletes included, so changes
     merged earlier stay unless a later event replaces them, and merging the same
-    rows again changes nothing. A run writes only its own rows; see
-    :mod:`tagstar.streaming.versions`. Returns the files present.
+    rows again changes nothing. A run appends only its own rows, and one aggregation
+    over the table settles which count. Returns the files present.
     """
     table_dir = table_dir or fresh_dir(spark, "current_catalog")
-    append_delta(H.latest_state(_events(spark, root)), table_dir)
-    return H.present_files(read_merged(spark, table_dir, H.latest_state))
+    H.latest_state(_events(spark, root)).write.mode("append").parquet(table_dir)
+    return H.present_files(H.latest_state(spark.read.parquet(table_dir)))
 
 
 CATALOG_AS_OF_SQL = _latest_sql("WHERE scanned_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'")
