@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tagstar.operators import audio as A
 from tagstar.operators import history as H
 from tagstar.operators import ingest as I
+from tagstar.operators.normalize import normalize_catalog
+from tagstar.operators.quality import validate_catalog
+from tagstar.schema import TAG_COLUMNS
 from tagstar.session import fresh_dir, materialize
-from tagstar.sources.catalog import drop_header_rows, read_table
+from tagstar.sources.catalog import drop_header_rows, read_table, type_numbers
 from tagstar.sources.delimited import write_delimited
 
 _EXT = "lower(regexp_extract(path, '\\.([^./]*)$', 1))"
@@ -131,6 +134,35 @@ def incremental_rescan(spark: SparkSession, root: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out_dir}/changes")
 
 
+def refresh_library(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the whole catalogue up to date with the library, parsing tags of changed files only.
+
+    A file not modified since its last scan keeps that scan's tags; new and modified
+    ones are read, and files gone from the library leave the catalogue. Writes
+    ``catalog/``, the star's four tables, ``violations/`` of the quality rules and
+    ``rejects/`` (path and reason) under ``out_dir``, and returns the catalogue.
+    """
+    out_dir = out_dir or fresh_dir(spark, "library")
+    files, scrape = _files(spark, root), read_table(spark, root, "tag_rows")
+    found = materialize(I.changed_files(files, drop_header_rows(scrape)), "changed_files")
+    parsed = materialize(I.read_changed_tags(files, found), "changed_tags")
+    changes, rejects = I.rescan_changes(parsed, found)
+
+    scanned = H.latest_state(H.change_events(scrape))
+    kept = scanned.join(found.select(F.col("path").alias("filename")), "filename", "left_anti")
+    columns = ["filename", *TAG_COLUMNS]
+    rows = kept.select(*columns).unionByName(changes.where(F.col("change") == F.lit("upsert")).select(*columns))
+    type_numbers(rows).write.mode("errorifexists").parquet(f"{out_dir}/catalog")
+    rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+
+    catalog = spark.read.parquet(f"{out_dir}/catalog")
+    for name, table in normalize_catalog(catalog).items():
+        table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    fact = normalize_catalog(catalog)["tracks"]
+    validate_catalog(fact).write.mode("errorifexists").parquet(f"{out_dir}/violations")
+    return catalog
+
+
 def album_artist_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Albums whose files lie under several artist folders."""
     return A.album_artist_mismatch(I.read_audio_tags(read_table(spark, root, "album_files")))

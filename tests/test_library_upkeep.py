@@ -7,7 +7,9 @@ import datetime as dt
 from tagstar.operators import audio as A
 from tagstar.operators import ingest as I
 from tagstar.operators.genres import ID3_GENRES, genre_canonical_forms
+from tagstar.plans import audio
 from tagstar.plans.io import load_delimited_files
+from tagstar.session import fresh_dir
 from tagstar.schema import AUDIO_FILE_SCHEMA, FLAT_COLUMNS, TAG_ROW_SCHEMA
 from tagstar.sources.audio import paths_below
 from tagstar.sources.documents import broken_documents, read_documents
@@ -91,3 +93,26 @@ def test_paths_below_a_root(spark):
     df = spark.createDataFrame([("file:/lib/root/m/[a] b.mp3",), ("file:///lib/root/lib/root/x.mp3",)], "path string")
     for root in ("/lib/root", "file:///lib/root/"):
         assert [r.path for r in paths_below(df, root).collect()] == ["/m/[a] b.mp3", "/lib/root/x.mp3"]
+
+
+def test_refreshed_library(spark, sf0001):
+    """Unchanged files keep their last scan's tags, changed ones have those of the file, and the rest is rejected or gone."""
+    out = fresh_dir(spark, "refreshed")
+    rows = {row.filename: row for row in audio.refresh_library(spark, sf0001, out).collect()}
+    files = {row.path: row.modification_time for row in I.select_audio_files(spark.read.parquet(f"{sf0001}/audio_files.parquet")).collect()}
+    scans = {}
+    for row in spark.read.parquet(f"{sf0001}/tag_rows.parquet").where("filename != 'filename'").collect():
+        rank = (row.scanned_at, [(row[name] is not None, row[name] or "") for name in FLAT_COLUMNS[:7]])
+        if row.filename not in scans or rank > scans[row.filename][0]:
+            scans[row.filename] = rank, row
+    changes = {row.filename: row for row in audio.incremental_rescan(spark, sf0001).where("change = 'upsert'").collect()}
+    rejects = {row.path for row in spark.read.parquet(f"{out}/rejects").collect()}
+    unchanged = {path for path, modified in files.items() if path in scans and modified <= scans[path][0][0]}
+    assert rows.keys() == unchanged | changes.keys() and rejects == files.keys() - rows.keys() and unchanged and changes
+    for path, row in rows.items():
+        source = scans[path][1] if path in unchanged else changes[path]
+        assert [row[name] for name in ("album", "artist", "genre", "title")] == [source[name] for name in ("album", "artist", "genre", "title")]
+        for name in ("track", "year", "length"):
+            text = (source[name] or "").strip(" ")
+            assert row[name] == (int(text) if text.isascii() and text.isdigit() else None)
+    assert spark.read.parquet(f"{out}/tracks").count() == len(rows) and spark.read.parquet(f"{out}/violations").columns == ["filename", "rule", "column", "value"]
