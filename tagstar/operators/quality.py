@@ -158,7 +158,7 @@ def tag_completeness(rows: DataFrame) -> DataFrame:
     def flags(c: str) -> list[Column]:
         text = F.col(c)
         bad = (
-            text.isNotNull() & ~F.trim(text).rlike("^[0-9]+$") if c in INT_COLUMNS else F.lit(False)
+            text.isNotNull() & ~F.trim(text).rlike(r"\A[0-9]+\z") if c in INT_COLUMNS else F.lit(False)
         )
         return [
             F.count_if(text.isNull()).alias(f"{c}__missing"),

@@ -2,8 +2,9 @@
 
 Jobs that cut lineage or write tables put them under the session's
 ``spark.checkpoint.dir``, a shared, fault-tolerant folder that survives the loss
-of executors. Where it is unset they use a folder in the session's warehouse,
-which the driver and all executors share as well, on every kind of master.
+of executors. Where it is unset they use a folder in the session's warehouse. On a
+cluster that must be a shared one too: a local folder would be another one on
+every machine, so jobs refuse to start there.
 """
 
 from __future__ import annotations
@@ -14,13 +15,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def shared_folder(master: str, folder: str) -> bool:
+    """Whether all processes of a session see the same files in ``folder``: on one machine, or in a remote store."""
+    scheme = folder.partition(":")[0] if ":" in folder else "file"
+    return master.startswith("local") and not master.startswith("local-cluster") or scheme != "file"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a new one in the warehouse where none is set."""
+    """The session's checkpoint folder; a new one in the warehouse where none is set.
+
+    Raises an error on a cluster whose warehouse is a local folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"checkpoints-{uuid.uuid4().hex[:12]}")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not shared_folder(spark.sparkContext.master, warehouse):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = os.path.join(warehouse, f"checkpoints-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
