@@ -12,6 +12,7 @@ from tagstar.operators.normalize import normalize_catalog
 from tagstar.operators.quality import validate_catalog
 from tagstar.schema import TAG_COLUMNS
 from tagstar.session import fresh_dir, materialize
+from tagstar.sources.audio import list_audio_files, paths_below, read_file_heads
 from tagstar.sources.catalog import drop_header_rows, read_table, type_numbers
 from tagstar.sources.delimited import write_delimited
 
@@ -124,14 +125,30 @@ def incremental_rescan(spark: SparkSession, root: str, out_dir: str | None = Non
     Writes ``changes/`` and ``rejects/`` (path and reason) under ``out_dir`` and
     returns the changes: an upsert per new or modified file, a delete per file gone.
     """
-    out_dir = out_dir or fresh_dir(spark, "incremental_rescan")
     files = _files(spark, root)
     found = materialize(I.changed_files(files, drop_header_rows(read_table(spark, root, "tag_rows"))), "changed_files")
-    parsed = materialize(I.read_changed_tags(files, found), "changed_tags")
-    changes, rejects = I.rescan_changes(parsed, found)
+    return _write_changes(I.read_changed_tags(files, found), found, out_dir)
+
+
+def rescan_folder(spark: SparkSession, library: str, tag_rows: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """:func:`incremental_rescan` of the audio files in the folder ``library`` against the scrape rows ``tag_rows``.
+
+    Files are listed by path and time; only new and modified ones are opened, and
+    read no further than their tags. The filenames of ``tag_rows`` begin below ``library``.
+    The listing skips empty files, so one that was scanned before counts as gone.
+    """
+    files = paths_below(list_audio_files(spark, library), library)
+    found = materialize(I.changed_files(files, drop_header_rows(tag_rows)), "changed_files")
+    changed = found.where(F.col("change") == F.lit("upsert"))
+    return _write_changes(I.read_audio_tags(read_file_heads(changed, library)), found, out_dir)
+
+
+def _write_changes(parsed: DataFrame, found: DataFrame, out_dir: str | None) -> DataFrame:
+    out_dir = out_dir or fresh_dir(found.sparkSession, "incremental_rescan")
+    changes, rejects = I.rescan_changes(materialize(parsed, "changed_tags"), found)
     changes.write.mode("errorifexists").parquet(f"{out_dir}/changes")
     rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
-    return spark.read.parquet(f"{out_dir}/changes")
+    return found.sparkSession.read.parquet(f"{out_dir}/changes")
 
 
 def refresh_library(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

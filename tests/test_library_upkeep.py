@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from tagstar.operators import audio as A
 from tagstar.operators import ingest as I
@@ -11,7 +12,7 @@ from tagstar.plans import audio
 from tagstar.plans.io import load_delimited_files
 from tagstar.session import fresh_dir
 from tagstar.schema import AUDIO_FILE_SCHEMA, FLAT_COLUMNS, TAG_ROW_SCHEMA
-from tagstar.sources.audio import paths_below
+from tagstar.sources.audio import list_audio_files, paths_below, read_file_heads
 from tagstar.sources.documents import broken_documents, read_documents
 from tests.test_ingest import T24, mpeg, tag
 
@@ -63,6 +64,31 @@ def test_rescan_reads_changed_files_only(spark):
     assert {tuple(r) for r in rejects.collect()} == {("/m/bare.mp3", "no_tag"), ("/m/mute.mp3", "no_duration")}
 
 
+def test_folder_rescan_opens_changed_files_only(spark, tmp_path):
+    """Listing reads no content, and files are read up to the audio; the songs are made up."""
+    library = tmp_path / "my music"
+    files = {"/a b/new é.mp3": _song("Ash"), "/same.mp3": _song("Birch"), "/late.MP3": _song("Cedar"), "/bare.flac": b"fLaC", "/void.mp3": b""}
+    for path, content in files.items():
+        target = library / path[1:]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content + b"x" * 100_000)
+        day = dt.datetime(2025, 1, 5, tzinfo=dt.timezone.utc).timestamp()
+        os.utime(target, (day, day))
+    (library / "void.mp3").write_bytes(b"")
+    scans = {"/same.mp3": 8, "/late.MP3": 2, "/gone.mp3": 9, "/void.mp3": 1}
+    rows = spark.createDataFrame([(dt.datetime(2025, 1, d), *[None] * 7, f) for f, d in scans.items()], TAG_ROW_SCHEMA)
+    out = str(tmp_path / "out")
+    got = {r.filename: (r.change, r.artist) for r in audio.rescan_folder(spark, str(library), rows, out).collect()}
+    assert got == {"/a b/new é.mp3": ("upsert", "Ash"), "/late.MP3": ("upsert", "Cedar"), "/gone.mp3": ("delete", None), "/void.mp3": ("delete", None)}
+    assert {tuple(r) for r in spark.read.parquet(f"{out}/rejects").collect()} == {("/bare.flac", "no_tag")}
+
+    listed = I.changed_files(paths_below(list_audio_files(spark, str(library)), str(library)), rows)
+    assert "content" not in listed._jdf.queryExecution().executedPlan().toString()
+    heads = read_file_heads(spark.createDataFrame([("/same.mp3",), ("/gone.mp3",)], "path string"), str(library))
+    sizes = {r.path: r.content and len(r.content) for r in heads.collect()}
+    assert sizes["/gone.mp3"] is None and 10 < sizes["/same.mp3"] < 1000
+
+
 def test_folder_load_keeps_every_line(spark, tmp_path):
     """Made-up scrape files: long and quoted fields load, malformed lines stand whole in the quarantine."""
     header = "\t".join(FLAT_COLUMNS)
