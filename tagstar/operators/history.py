@@ -13,6 +13,8 @@ shuffle, so a file reported very many times sends one row per task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,10 +118,38 @@ def with_neighbour(df: DataFrame, value: Column, name: str, direction: str = "pr
     return joined.withColumn(name, F.coalesce("__inside", "__across")).drop("__slice", "__inside", "__across")
 
 
-def _ordered_with_previous(events: DataFrame) -> DataFrame:
-    """Resolved events per file, written once, with the previous event of the same file beside each."""
-    resolved = materialize(resolve_instants(events), "resolved_events")
-    return with_neighbour(resolved, F.struct("is_delete", *TAG_COLUMNS), "prev", "prev")
+# Files with more events than this are ordered in time slices, others in one group each.
+FEW_EVENTS = 10_000
+
+
+def _per_file(events: DataFrame, grouped: Callable[[DataFrame], DataFrame], sliced: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``grouped`` of the files with few events, brought together by one shuffle, and ``sliced`` of the others.
+
+    Files are counted by a hash of their names; two that share one may only be sliced needlessly.
+    """
+    name = F.xxhash64("filename")
+    counts = events.groupBy(name.alias("crowded")).agg(F.count(F.lit(1)).alias("n"), F.bool_or(F.col("filename").isNull()).alias("unnamed"))
+    crowded = materialize(counts.where((F.col("n") > FEW_EVENTS) | F.col("unnamed")).select("crowded"), "crowded_files")
+    if crowded.isEmpty():
+        return grouped(events.repartition("filename"))
+    is_crowded = name == F.col("crowded")
+    few = events.join(F.broadcast(crowded), is_crowded, "left_anti").repartition("filename")
+    return grouped(few).unionByName(sliced(events.join(F.broadcast(crowded), is_crowded, "left_semi")))
+
+
+def _state() -> Column:
+    return F.struct("is_delete", *TAG_COLUMNS)
+
+
+def _grouped_with_previous(events: DataFrame) -> DataFrame:
+    """Resolved events with the previous event of the same file beside each, for files that lie together."""
+    in_order = Window.partitionBy("filename").orderBy("scanned_at")
+    return resolve_instants(events).withColumn("prev", F.lag(_state()).over(in_order))
+
+
+def _sliced_with_previous(events: DataFrame) -> DataFrame:
+    """The same for files of any number of events, which are written once."""
+    return with_neighbour(materialize(resolve_instants(events), "resolved_events"), _state(), "prev", "prev")
 
 
 def _tags_differ(prefix_a: str, prefix_b: str) -> list[tuple[str, Column]]:
@@ -133,15 +163,30 @@ def tag_history(events: DataFrame) -> DataFrame:
     (none at the start or after a delete). A version ends at the next event that
     opens a version or deletes the file; the current version has a NULL end.
     """
-    ev = _ordered_with_previous(events)
+    return _per_file(events, _grouped_versions, _sliced_versions)
+
+
+def _version_bounds(ev: DataFrame) -> DataFrame:
+    """Events that open a version (``opens``) or delete the file."""
     changed = None
     for _, diff in _tags_differ("", "prev."):
         changed = diff if changed is None else changed | diff
     opens = ~F.col("is_delete") & (F.col("prev").isNull() | F.col("prev.is_delete") | changed)
-    bounds = materialize(
-        ev.withColumn("opens", opens).where(F.col("opens") | F.col("is_delete")).drop("prev"), "version_bounds"
-    )
-    ends = with_neighbour(bounds, F.struct("scanned_at"), "next", "next")
+    return ev.withColumn("opens", opens).where(F.col("opens") | F.col("is_delete")).drop("prev")
+
+
+def _grouped_versions(events: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("filename").orderBy("scanned_at")
+    bounds = _version_bounds(_grouped_with_previous(events))
+    return _versions(bounds.withColumn("next", F.lead(F.struct("scanned_at")).over(in_order)))
+
+
+def _sliced_versions(events: DataFrame) -> DataFrame:
+    bounds = materialize(_version_bounds(_sliced_with_previous(events)), "version_bounds")
+    return _versions(with_neighbour(bounds, F.struct("scanned_at"), "next", "next"))
+
+
+def _versions(ends: DataFrame) -> DataFrame:
     return ends.where(F.col("opens")).select(
         "filename", F.col("scanned_at").alias("valid_from"), F.col("next.scanned_at").alias("valid_to"), *TAG_COLUMNS
     )
@@ -149,7 +194,7 @@ def tag_history(events: DataFrame) -> DataFrame:
 
 def _upsert_pairs(events: DataFrame) -> DataFrame:
     """Upserts that directly follow an upsert of the same file, with that previous upsert."""
-    ev = _ordered_with_previous(events)
+    ev = _per_file(events, _grouped_with_previous, _sliced_with_previous)
     return ev.where(~F.col("is_delete") & F.col("prev").isNotNull() & ~F.col("prev.is_delete"))
 
 

@@ -80,3 +80,26 @@ def test_merge_keeps_earlier_changes(spark, tmp_path):
         got = H.merge_rescans(spark, root, table)
         if root == second:
             assert sorted((r.filename, r.artist) for r in got.collect()) == [("/m/a.mp3", "The Ash"), ("/m/c.mp3", "Cedar")]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_of_any_number_of_events_have_the_same_versions(spark, monkeypatch):
+    """Made-up events of files with one to nine events over days: one shuffle, and the same rows in groups and in slices."""
+    from tagstar.operators import history as ops
+
+    start = dt.datetime(2025, 1, 1)
+    rows = [
+        (f"/m/{f}.mp3", start + dt.timedelta(hours=7 * e, minutes=f), (e + f) % 5 == 4, *[None if (e + f) % 5 == 4 else f"{c}{e // 2}" for c in ops.TAG_COLUMNS])
+        for f in range(9) for e in range(f + 1)
+    ]
+    events = spark.createDataFrame(rows + rows[:7], "filename string, scanned_at timestamp, is_delete boolean, " + ", ".join(f"{c} string" for c in ops.TAG_COLUMNS))
+    grouped = [ops.tag_history(events), ops.changed_tag_fields(events)]
+    assert _plan(grouped[0]).count("Exchange hashpartitioning") == 1
+    want = [spark_rows(df) for df in grouped]
+    for limit in (3, 0):
+        monkeypatch.setattr(ops, "FEW_EVENTS", limit)
+        for df, rows in zip((ops.tag_history(events), ops.changed_tag_fields(events)), want):
+            assert rows and same_multiset(spark_rows(df), rows)
