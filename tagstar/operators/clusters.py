@@ -15,7 +15,7 @@ rows adds one edge per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstar.session import drop_own_table, materialize, write_table
@@ -104,20 +104,27 @@ def through_shared_keys(members: DataFrame) -> DataFrame:
     in one component, and the key nodes themselves drop out of the graph.
     """
     pairs = members.where(F.col("member").isNotNull() & F.col("key").isNotNull()).distinct()
+    pairs = materialize(pairs, "cc_pairs")
     centre = materialize(pairs.groupBy("key").agg(F.min("member").alias("centre")), "cc_centres")
-    return (
-        pairs.join(centre, "key")
-        .where(F.col("member") != F.col("centre"))
-        .select(F.col("member").alias("a"), F.col("centre").alias("b"))
-    )
+    edges = pairs.join(centre, "key").where(F.col("member") != F.col("centre"))
+    return materialize(edges.select(F.col("member").alias("a"), F.col("centre").alias("b")), "cc_edges")
+
+
+def _digest(value: Column) -> Column:
+    """16 bytes that stand for a text or a struct of any size; NULL stays NULL."""
+    return F.when(value.isNotNull(), F.unhex(F.md5(F.to_json(F.struct(value.alias("v"))))))
 
 
 def clusters_of(members: DataFrame) -> DataFrame:
     """(member, cluster, cluster_size) for members in clusters of two or more.
 
-    ``cluster`` is the smallest member of the cluster, by code point.
+    ``cluster`` is the smallest member of the cluster, by code point. Members and keys
+    stand as digests until the clusters are known, so that their texts are shuffled only then.
     """
-    comp = connected_components(through_shared_keys(members))
+    node = _digest(F.col("member")).alias("node")
+    linked = connected_components(through_shared_keys(members.select(node.alias("member"), _digest(F.col("key")).alias("key"))))
+    names = members.where(F.col("member").isNotNull()).groupBy(node).agg(F.min("member").alias("name"))
+    comp = materialize(linked.join(names, "node").select(F.col("name").alias("node"), "component"), "cc_members")
     sizes = comp.groupBy("component").agg(F.min("node").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("member"), "cluster", "cluster_size")
 
