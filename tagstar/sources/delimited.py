@@ -64,22 +64,28 @@ def delimited_line(columns: list[str], sep: str = "\t") -> Column:
     return F.concat_ws(sep, *[delimited_field(c) for c in columns])
 
 
+# Ranges of a delimited file hold at most 2 to this power lines.
+RANGE_BITS = 13
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """(file, record) of every record of delimited files, where quoted fields may hold line breaks.
 
     Spark deals a large file to many tasks by byte ranges, each with the lines that
-    begin there. A line break ends a record when the quotes before it are even in
-    number, so the quotes of each range are counted first, and their running sum over
-    the ranges tells every range whether it begins inside a field. Lines of one record
+    begin there; each is cut further into ranges of a few thousand lines, so that the
+    memory of a task does not grow with the file. A line break ends a record when the
+    quotes before it are even in number, so the quotes of each range are counted first,
+    and their running sum over the ranges tells every range whether it begins inside a field. Lines of one record
     are then joined, also across ranges. Blank lines between records are left out. A
     quote that is never closed makes one record of all that follows in its file.
     """
     text = spark.read.option("lineSep", "\n").text(path)
     odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2
     lines = text.select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line"), "value", odd.alias("odd"),
     )
+    lines = lines.withColumn("part", F.struct("start", F.shiftright("line", RANGE_BITS).alias("range"))).drop("start")
     within = Window.partitionBy("file", "part").orderBy("line")
     lines = lines.withColumn("inside", F.sum("odd").over(within) - F.col("odd"))
     # Records begun so far, if the range begins between records and if it begins inside a field.
@@ -92,7 +98,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ranges = ranges.withColumn("before", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
     begun = F.when(F.col("before") == 0, F.col("outer")).otherwise(F.col("inner"))
     last = F.max(F.when(begun > 0, F.struct("part", begun.alias("number")))).over(earlier)
-    marked = lines.join(ranges.select("file", "part", "before", last.alias("open")), ["file", "part"])
+    # One row for thousands of lines, so the lines stay where they are.
+    marked = lines.join(F.broadcast(ranges.select("file", "part", "before", last.alias("open"))), ["file", "part"])
 
     alone = ((F.col("inside") + F.col("before")) % 2 == 0) & (F.col("odd") == 0)
     whole = marked.where(alone & (F.col("value") != F.lit(""))).select("file", F.col("value").alias("record"))

@@ -179,3 +179,16 @@ def test_large_file_with_line_breaks_is_read_in_parts(spark, part_bytes):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert parts > 10 or part_bytes > 64
+
+
+@pytest.mark.parametrize("bits", [0, 2])
+def test_records_reach_over_ranges_of_few_lines(spark, monkeypatch, bits):
+    """Made-up records of up to 61 lines in ranges of one or four lines."""
+    from tagstar.sources import delimited
+
+    monkeypatch.setattr(delimited, "RANGE_BITS", bits)
+    titles = ["plain", "two\nlines", 'a "quoted"\nword', "\n\n", "long\n" * 60, None]
+    rows = [(f"album{k}", "Ash", None, titles[k % 6], k, 1999, k * 1000, f"/m/{k}.mp3") for k in range(60)]
+    path = fresh_dir(spark, "ranges_tsv")
+    write_delimited(spark.createDataFrame(rows, FLAT_SCHEMA), path, num_files=2)
+    assert same_multiset(spark_rows(scan_delimited(spark, path, multi_line=True)), rows)
