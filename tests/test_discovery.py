@@ -47,6 +47,20 @@ def test_dependencies_equal_the_statement(spark, sf0001):
     assert len(got) == 147 and same_multiset(got, want), diff(got, want)
 
 
+@pytest.mark.parametrize("share, bucket_rows", [(0.05, 100), (0.01, 10_000), (0.9, 10)])
+def test_dependencies_are_the_same_however_rows_are_dealt(spark, sf0001, share, bucket_rows):
+    got = spark_rows(discovery.tag_dependencies(D._rows(spark, sf0001), share=share, bucket_rows=bucket_rows))
+    want = duckdb_rows(sf0001, D.TAG_DEPENDENCIES_SQL)
+    assert same_multiset(got, want), diff(got, want)
+
+
+def test_rows_are_dealt_once_a_rare_value(spark):
+    """Not once for each of the 56 sets of two or three tags."""
+    values = spark.range(100).select(*(F.when(F.col("id") >= k, F.col("id").cast("string").cast("binary")).alias(f"v{k}") for k in range(7)), F.lit(0b11).alias("frequent"))
+    dealt = discovery._dealt(values, 7, buckets=3)
+    assert {row.lead: row["count"] for row in dealt.groupBy("lead").count().collect()} == {k: 100 - k for k in range(2, 7)}
+
+
 def test_planted_dependency_and_its_exceptions(spark):
     rows = [(f"album{k % 7}", f"artist{k % 7 // 2}", None, str(k), str(k % 3), "1999" if k else "2000", None, f"/{k}") for k in range(70)]
     found = {(row.determinants, row.dependent): (row.rows, row.exceptions) for row in discovery.tag_dependencies(spark.createDataFrame(rows, FLAT_COLUMNS_DDL)).collect()}
